@@ -13,20 +13,10 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted layouts of a registration time, tried in this order:
-# ISO date and time, ISO date, ISO date with 'T' and minutes, day-first date.
-_ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
-_ISO_T_MINUTES = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})$"
-_DAY_FIRST_DATE = r"^(\d{2})-(\d{2})-(\d{4})$"
-
-
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).cast("int")
-
-
-def _stamp(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
-    return F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
+# Accepted layouts of a registration time: ISO date and time
+# (yyyy-MM-dd HH:mm:ss), ISO date (yyyy-MM-dd), ISO date with 'T' and minutes
+# (yyyy-MM-ddTHH:mm) and day-first date (dd-MM-yyyy).
+_LAYOUTS = r"^(\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2})?|\d{2}-\d{2}-\d{4})$"
 
 
 def parse_local_timestamp(c: Column | str) -> Column:
@@ -34,22 +24,24 @@ def parse_local_timestamp(c: Column | str) -> Column:
 
     Layouts: ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd``, ``yyyy-MM-ddTHH:mm`` and
     day-first ``dd-MM-yyyy`` (midnight). Empty, NULL, impossible (31 February)
-    or other text gives NULL.
+    or other text gives NULL. One pattern test picks the layout; the parts are
+    then read by position, so each row costs a single regular expression.
     """
     s = F.col(c) if isinstance(c, str) else c
     zero = F.lit(0)
+
+    def num(pos: int, length: int) -> Column:
+        return F.substring(s, pos, length).cast("int")
+
+    valid = F.coalesce(s.rlike(_LAYOUTS), F.lit(False))
+    size = F.length(s)
+    iso = F.substring(s, 5, 1) == F.lit("-")
+    stamp = F.try_make_timestamp_ntz
     return (
-        F.when(s.rlike(_ISO_DATETIME),
-               _stamp(_part(s, _ISO_DATETIME, 1), _part(s, _ISO_DATETIME, 2), _part(s, _ISO_DATETIME, 3),
-                      _part(s, _ISO_DATETIME, 4), _part(s, _ISO_DATETIME, 5), _part(s, _ISO_DATETIME, 6)))
-        .when(s.rlike(_ISO_DATE),
-              _stamp(_part(s, _ISO_DATE, 1), _part(s, _ISO_DATE, 2), _part(s, _ISO_DATE, 3), zero, zero, zero))
-        .when(s.rlike(_ISO_T_MINUTES),
-              _stamp(_part(s, _ISO_T_MINUTES, 1), _part(s, _ISO_T_MINUTES, 2), _part(s, _ISO_T_MINUTES, 3),
-                     _part(s, _ISO_T_MINUTES, 4), _part(s, _ISO_T_MINUTES, 5), zero))
-        .when(s.rlike(_DAY_FIRST_DATE),
-              _stamp(_part(s, _DAY_FIRST_DATE, 3), _part(s, _DAY_FIRST_DATE, 2), _part(s, _DAY_FIRST_DATE, 1),
-                     zero, zero, zero))
+        F.when(valid & (size == 19), stamp(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2), num(18, 2)))
+        .when(valid & (size == 16), stamp(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2), zero))
+        .when(valid & iso, stamp(num(1, 4), num(6, 2), num(9, 2), zero, zero, zero))
+        .when(valid, stamp(num(7, 4), num(4, 2), num(1, 2), zero, zero, zero))
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
 

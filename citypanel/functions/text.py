@@ -36,10 +36,17 @@ def _accent_table() -> tuple[str, str]:
 
 ACCENTED_LETTERS, BASE_LETTERS = _accent_table()
 
-# Leading or trailing white space, including Unicode separators such as U+00A0.
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
-# Combining marks left by decomposed input ("e" followed by U+0301).
-_COMBINING_MARK = r"\p{M}"
+
+def _chars_where(test) -> str:
+    return "".join(chr(c) for c in range(0x10000) if not 0xD800 <= c <= 0xDFFF and test(chr(c)))
+
+
+# White space that may pad a typed name: ASCII white space and every Unicode
+# space or separator (such as U+00A0), generated from the Unicode categories.
+EDGE_SPACE_CHARS = _chars_where(lambda ch: ch.isspace() or unicodedata.category(ch) in ("Zs", "Zl", "Zp"))
+# Combining marks (categories Mn, Mc, Me), left by decomposed input such as
+# "e" followed by U+0301; deleted together with the accent translation.
+COMBINING_MARKS = _chars_where(lambda ch: unicodedata.category(ch) in ("Mn", "Mc", "Me"))
 
 
 def _col(c: Column | str) -> Column:
@@ -48,12 +55,16 @@ def _col(c: Column | str) -> Column:
 
 def strip_edge_spaces(c: Column | str) -> Column:
     """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(EDGE_SPACE_CHARS))
 
 
 def strip_accents(c: Column | str) -> Column:
-    """Remove diacritics from Latin letters, precomposed or decomposed."""
-    return F.translate(F.regexp_replace(_col(c), _COMBINING_MARK, ""), ACCENTED_LETTERS, BASE_LETTERS)
+    """Remove diacritics from Latin letters, precomposed or decomposed.
+
+    One ``translate`` maps accented letters to their base letters and deletes
+    combining marks (they are listed beyond the end of the replacement text).
+    """
+    return F.translate(_col(c), ACCENTED_LETTERS + COMBINING_MARKS, BASE_LETTERS)
 
 
 def normalize_key(c: Column | str) -> Column:
