@@ -97,6 +97,7 @@ def replace_table(df: DataFrame, name: str, root: str | None = None) -> DataFram
     df.write.mode("errorifexists").parquet(path)
     quoted = f"`{name}`"
     if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
         current = spark.table(name).schema
         stored = spark.read.parquet(path).schema
         if [f.name for f in current] == [f.name for f in stored] and \
