@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 # Accepted layouts of a registration time: ISO date and time
 # (yyyy-MM-dd HH:mm:ss), ISO date (yyyy-MM-dd), ISO date with 'T' and minutes
 # (yyyy-MM-ddTHH:mm) and day-first date (dd-MM-yyyy).
-_LAYOUTS = r"^(\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2})?|\d{2}-\d{2}-\d{4})$"
+ISO_DATETIME, ISO_DATE, ISO_T_MINUTES, DAY_FIRST = (
+    "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "yyyy-MM-ddTHH:mm", "dd-MM-yyyy")
+
+
+def _char(s: Column, pos: int, ch: str) -> Column:
+    return F.substring(s, pos, 1) == F.lit(ch)
 
 
 def parse_local_timestamp(c: Column | str) -> Column:
@@ -24,26 +29,26 @@ def parse_local_timestamp(c: Column | str) -> Column:
 
     Layouts: ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd``, ``yyyy-MM-ddTHH:mm`` and
     day-first ``dd-MM-yyyy`` (midnight). Empty, NULL, impossible (31 February)
-    or other text gives NULL. One pattern test picks the layout; the parts are
-    then read by position, so each row costs a single regular expression.
+    or other text gives NULL. The layout is recognized without a regular
+    expression: the length, the separators left after deleting digits and
+    their positions must all fit. The text (day-first dates reordered to ISO)
+    is then cast to ``TIMESTAMP_NTZ``, which checks the calendar and involves
+    no time zone.
     """
     s = F.col(c) if isinstance(c, str) else c
-    zero = F.lit(0)
-
-    def num(pos: int, length: int) -> Column:
-        return F.substring(s, pos, length).cast("int")
-
-    valid = F.coalesce(s.rlike(_LAYOUTS), F.lit(False))
-    size = F.length(s)
-    iso = F.substring(s, 5, 1) == F.lit("-")
-    stamp = F.try_make_timestamp_ntz
-    return (
-        F.when(valid & (size == 19), stamp(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2), num(18, 2)))
-        .when(valid & (size == 16), stamp(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2), zero))
-        .when(valid & iso, stamp(num(1, 4), num(6, 2), num(9, 2), zero, zero, zero))
-        .when(valid, stamp(num(7, 4), num(4, 2), num(1, 2), zero, zero, zero))
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
+    n = F.length(s)
+    skeleton = F.translate(s, "0123456789", "")
+    iso_date = _char(s, 5, "-") & _char(s, 8, "-")
+    iso = (
+        ((n == 19) & (skeleton == "-- ::") & iso_date & _char(s, 11, " ") & _char(s, 14, ":") & _char(s, 17, ":"))
+        | ((n == 16) & (skeleton == "--T:") & iso_date & _char(s, 11, "T") & _char(s, 14, ":"))
+        | ((n == 10) & (skeleton == "--") & iso_date)
     )
+    day_first = (n == 10) & (skeleton == "--") & _char(s, 3, "-") & _char(s, 6, "-")
+    reordered = F.concat(F.substring(s, 7, 4), F.lit("-"), F.substring(s, 4, 2), F.lit("-"), F.substring(s, 1, 2))
+    return (F.when(F.coalesce(iso, F.lit(False)), s.try_cast("timestamp_ntz"))
+            .when(F.coalesce(day_first, F.lit(False)), reordered.try_cast("timestamp_ntz"))
+            .otherwise(F.lit(None).cast("timestamp_ntz")))
 
 
 def to_local_date(c: Column | str) -> Column:

@@ -13,13 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citypanel.operators.aggregates import row_count_audit
-from citypanel.operators.panel import order_panel
 from citypanel.plans import bronze
-from citypanel.plans.gold import gold_calendar_dim, panel_from_raw
-from citypanel.plans.silver import SILVER_TABLES, silver_builders
-from citypanel.session import storage_root
-from citypanel.sources.files import parquet_export, replace_table
-from citypanel.sources.tables import RawTables
+from citypanel.plans.gold import store_gold
+from citypanel.plans.silver import SILVER_TABLES, store_silver
 
 GOLD_TABLES = ("gold_dim_calendario", "gold_fact_analise_diaria")
 
@@ -43,14 +39,16 @@ def run_bronze(spark: SparkSession, source_dir: str) -> None:
 
 
 def run_silver(spark: SparkSession, source_dir: str) -> None:
-    for name, df in silver_builders(RawTables(spark, source_dir)).items():
-        replace_table(df, name)
+    """Store the six silver tables (written concurrently); any failure fails the stage."""
+    errors = store_silver(spark, source_dir)
+    if errors:
+        name, error = next(iter(errors.items()))
+        raise RuntimeError(f"silver table {name} failed") from error
 
 
 def run_gold(spark: SparkSession, source_dir: str) -> None:
-    replace_table(gold_calendar_dim(spark), "gold_dim_calendario")
-    panel = replace_table(order_panel(panel_from_raw(RawTables(spark, source_dir))), "gold_fact_analise_diaria")
-    parquet_export(panel, f"{storage_root(spark)}/export/gold_fact_analise_diaria")
+    """Calendar and panel from the silver tables this run stored, then the Parquet export."""
+    store_gold(spark)
 
 
 STAGES = (("bronze", run_bronze), ("silver", run_silver), ("gold", run_gold))
