@@ -51,7 +51,7 @@ def _top_level_keys(payload: Column) -> Column:
 
 def page_status(pages: DataFrame, group: Sequence[str] = ("service", "layer"),
                 page_size: int = PAGE_SIZE) -> DataFrame:
-    """Per stored page: parsed features, their count, whether the page is usable and kept.
+    """Per stored page: its feature count, whether it is usable, kept and aligned.
 
     A page is usable when its status is 200 and its payload is a JSON object
     with a ``features`` array and no ``error`` member. Pages of a group are
@@ -59,19 +59,20 @@ def page_status(pages: DataFrame, group: Sequence[str] = ("service", "layer"),
     ``page_size`` features (a failed page counts as short); later pages are
     not kept. ``aligned`` tells whether a kept page sits at offset
     ``rank * page_size``, so a missing page shows as misalignment.
+
+    Only this small per-page metadata goes through the window over a group;
+    the payloads stay where they are and are parsed later, page by page.
     """
+    features = F.get_json_object(F.col("payload"), "$.features")
+    count = F.json_array_length(features)
     keys = _top_level_keys(F.col("payload"))
-    parsed = pages.select(*group, "offset", "status", "payload",
-                          F.from_json("payload", _FEATURES_TYPE).alias("_doc"), keys.alias("_keys"))
-    features = F.col("_doc.features")
-    ok = (F.coalesce(F.col("status") == 200, F.lit(False)) & features.isNotNull()
-          & F.coalesce(~F.array_contains(F.col("_keys"), "error"), F.lit(False)) & F.col("offset").isNotNull())
-    n = F.when(ok, F.size(features)).otherwise(F.lit(0))
-    flagged = parsed.select(*group, "offset", features.alias("features"), ok.alias("ok"), n.alias("n_features"))
+    ok = (F.coalesce(F.col("status") == 200, F.lit(False)) & count.isNotNull()
+          & F.coalesce(~F.array_contains(keys, "error"), F.lit(False)) & F.col("offset").isNotNull())
+    meta = pages.select(*group, "offset", ok.alias("ok"), F.when(ok, count).otherwise(F.lit(0)).alias("n_features"))
     by_group = Window.partitionBy(*group)
     ordered = by_group.orderBy(F.col("offset").asc_nulls_last())
     first_short = F.min(F.when(F.col("n_features") < page_size, F.col("offset"))).over(by_group)
-    return (flagged
+    return (meta
             .withColumn("_first_short", first_short)
             .withColumn("kept", F.col("_first_short").isNull() | (F.col("offset") <= F.col("_first_short"))
                         | F.col("offset").isNull())
@@ -97,13 +98,19 @@ def layer_completeness(pages: DataFrame, group: Sequence[str] = ("service", "lay
 
 def complete_pages(pages: DataFrame, layer: int, group: Sequence[str] = ("service",),
                    page_size: int = PAGE_SIZE) -> DataFrame:
-    """Kept pages of usable groups of one layer, with their parsed features."""
+    """Kept pages of usable groups of one layer, with their parsed features.
+
+    Page keys are decided on metadata; the payloads of the chosen pages are
+    then parsed where they are stored.
+    """
     of_layer = pages.filter(F.col("layer") == layer)
     status = page_status(of_layer, group, page_size)
     usable = (status.groupBy(*group).agg(F.min(F.when(F.col("kept"), F.col("ok") & F.col("aligned")))
                                          .alias("_usable"))
               .filter(F.col("_usable")).drop("_usable"))
-    return status.filter(F.col("kept")).join(usable, list(group), "left_semi")
+    chosen = status.filter(F.col("kept")).join(usable, list(group), "left_semi").select(*group, "offset")
+    kept_pages = of_layer.join(chosen, [*group, "offset"], "left_semi")
+    return kept_pages.select(*group, "offset", F.from_json("payload", _FEATURES_TYPE)["features"].alias("features"))
 
 
 def flatten_features(pages: DataFrame, fields: Mapping[str, T.DataType | str],
