@@ -73,6 +73,37 @@ def dense_spine(entities: DataFrame, start: dt.date | str, end: dt.date | str,
             .drop("_chunk", "_offset"))
 
 
+def attach_totals(dim: DataFrame, totals: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Dimension rows whose key has a total, with the total's columns (codes compared as text)."""
+    cond = dim[left_key].cast("string") == totals[right_key].cast("string")
+    return dim.join(totals, cond, "inner").drop(totals[right_key])
+
+
+def enrich_by_code(assets: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """Every asset with each matching detail row (codes compared as text); may fan out."""
+    d = details.withColumnRenamed(key, "_detail_key")
+    return assets.join(d, assets[key].cast("string") == d["_detail_key"].cast("string"), "left").drop("_detail_key")
+
+
+def attach_daily(spine: DataFrame, facts: DataFrame, spine_date: str, spine_key: str,
+                 fact_date: str, fact_key: str) -> DataFrame:
+    """Left join of daily facts (one row per day and key) onto the spine."""
+    return spine.join(facts, (spine[spine_date] == facts[fact_date]) & (spine[spine_key] == facts[fact_key]), "left")
+
+
+def attach_static(entities: DataFrame, attrs: DataFrame, entity_key: str, attr_key: str) -> DataFrame:
+    """Left join of undated attributes (one row per key) onto entities, before the spine is made."""
+    return entities.join(attrs, entities[entity_key] == attrs[attr_key], "left").drop(attrs[attr_key])
+
+
+def attach_parent_daily(spine: DataFrame, context: DataFrame, spine_date: str, parent_key: str,
+                        context_date: str, context_key: str) -> DataFrame:
+    """Left join of a parent's daily context (weather per municipality) by date and parent key."""
+    c = context.withColumnRenamed(context_date, "_ctx_day")
+    return spine.join(c, (spine[spine_date] == c["_ctx_day"]) & (spine[parent_key] == c[context_key]),
+                      "left").drop("_ctx_day")
+
+
 def with_day_attributes(df: DataFrame, date_col: str = "data_referencia") -> DataFrame:
     """Add the calendar's weekday name and weekend flag to a dated row."""
     return df.withColumns({"dia_semana": weekday_name(date_col), "is_fim_de_semana": weekend_flag(date_col)})

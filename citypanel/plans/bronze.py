@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 from citypanel.session import storage_root
 from citypanel.sources.files import csv_scan, csv_sink
+from citypanel.operators.cleaning import filter_by_tag
+from citypanel.plans.silver import parse_tags
 from citypanel.sources.payloads import (
     backfill_code,
     complete_pages,
@@ -28,6 +30,7 @@ from citypanel.sources.payloads import (
     pick_resource,
     series_window,
     unnest_indicator,
+    widen_tags,
     zip_series,
 )
 from citypanel.sources.tables import RawTables
@@ -167,6 +170,21 @@ def bronze_geocode(spark: SparkSession, source_dir: str) -> DataFrame:
     return first_coordinates(latest.filter(F.col("status") == 200))
 
 
+def map_nodes(elements: DataFrame) -> DataFrame:
+    """Recycling nodes of the map, one column per tag key found on them."""
+    nodes = filter_by_tag(elements.select("osm_id", "type", "lat", "lon", parse_tags().alias("tag_map")),
+                          "node", {"amenity": "recycling"}, tags_col="tag_map")
+    return widen_tags(nodes)
+
+
+def bronze_map_nodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The widened recycling-node table, written as headed CSV and read back."""
+    rows = map_nodes(RawTables(spark, source_dir).map_elements)
+    schema = ", ".join(["osm_id bigint", "lat double", "lon double"]
+                       + [f"`{c}` string" for c in rows.columns[3:]])
+    return write_bronze(rows, "osm_ecopontos", schema)
+
+
 def bronze_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recycling points written as headed CSV and read back with the same types."""
     points = RawTables(spark, source_dir).recycling_points

@@ -26,6 +26,7 @@ BRONZE_JOBS = (
     bronze.bronze_census_indicator,
     bronze.bronze_weather_series,
     bronze.bronze_geography,
+    bronze.bronze_map_nodes,
 )
 
 

@@ -131,6 +131,40 @@ def flatten_features(pages: DataFrame, fields: Mapping[str, T.DataType | str],
     return feats.select(*keep, *cols)
 
 
+# ---------------------------------------------------------------------------
+# Map elements with open-ended tags.
+# ---------------------------------------------------------------------------
+
+TAGS_MAP = _STRING_MAP
+BASE_COLUMNS = ("osm_id", "lat", "lon")
+
+
+def tag_keys(elements: DataFrame, tags: str = "tag_map") -> list[str]:
+    """Distinct tag keys used by the elements, sorted (schema discovery: one small list of names)."""
+    keys = elements.select(F.explode(F.map_keys(tags)).alias("k")).distinct().orderBy("k")
+    return [r.k for r in keys.collect()]
+
+
+def widen_tags(elements: DataFrame, keys: Sequence[str] | None = None, tags: str = "tag_map") -> DataFrame:
+    """One row per element: ``osm_id``, ``lat``, ``lon`` and one text column per tag key.
+
+    ``elements`` carries the parsed tag map in ``tags``. Without ``keys`` the
+    keys are discovered from the data. Absent tags are NULL; a ``lat`` or
+    ``lon`` tag replaces the element's coordinate.
+    """
+    names = list(keys) if keys is not None else tag_keys(elements, tags)
+
+    def tag(key: str) -> Column:
+        return F.try_element_at(F.col(tags), F.lit(key))
+
+    base = [F.col("osm_id")]
+    for coord in ("lat", "lon"):
+        base.append(F.when(F.map_contains_key(F.col(tags), coord), tag(coord).try_cast("double"))
+                    .otherwise(F.col(coord)).alias(coord))
+    extra = [tag(k).alias(k) for k in names if k not in BASE_COLUMNS]
+    return elements.select(*base, *extra)
+
+
 # ---------------------------------------------------------------------------
 # Census indicator responses.
 # ---------------------------------------------------------------------------

@@ -143,3 +143,39 @@ def test_bronze_jobs_run_on_tables(spark, sf001, odd_dir):
         assert bronze.bronze_census_indicator(spark, folder).count() > 0
         assert bronze.bronze_weather_series(spark, folder).count() > 0
         assert bronze.bronze_geography(spark, folder).count() > 0
+
+
+def test_map_nodes_widened_and_silver_paths_agree(spark, sf001, odd_dir):
+    from citypanel.plans import silver
+    from tests.helpers import rows_of
+    for folder in (sf001, odd_dir):
+        wide = bronze.bronze_map_nodes(spark, folder)
+        assert wide.columns[:3] == ["osm_id", "lat", "lon"]
+        from_wide = silver.community_asset_dim_from_wide(wide)
+        direct = silver.community_asset_dim(spark.read.parquet(f"{folder}/map_elements.parquet"))
+        cols = direct.columns
+        assert rows_of(from_wide.toPandas(), cols) == rows_of(direct.toPandas(), cols)
+
+
+def test_widen_tags_supplies_missing_columns(spark):
+    from citypanel.plans import silver
+    # Made-up nodes: one without any material tag, one with a lat tag.
+    rows = [(1, "node", 38.7, -9.1, '{"amenity": "recycling"}'),
+            (2, "node", 38.7, -9.1, '{"amenity": "recycling", "lat": "39.5", "recycling:glass": "YES"}'),
+            (3, "way", None, None, '{"amenity": "recycling"}'), (4, "node", 1.0, 1.0, None)]
+    df = spark.createDataFrame(rows, "osm_id long, type string, lat double, lon double, tags string")
+    got = {r.osm_id: r for r in silver.community_asset_dim_from_wide(bronze.map_nodes(df)).collect()}
+    assert set(got) == {1, 2}
+    assert got[1].recicla_vidro is False and got[2].recicla_vidro is True and got[2].latitude == 39.5
+
+
+def test_sql_normalize_key_matches_column_function(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from citypanel.functions.sql import register_sql_functions
+    from citypanel.functions.text import normalize_key
+    register_sql_functions(spark)
+    assert spark.sql("SELECT normalize_key('  São JOÃO ') AS k").first().k == "sao joao"
+    inc = spark.read.parquet(f"{sf001}/incidents.parquet")
+    both = inc.select(normalize_key("Freguesia").alias("a"), F.expr("normalize_key(Freguesia)").alias("b"))
+    assert both.filter(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
