@@ -91,7 +91,7 @@ def weather_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables as views.
+# The same results in DuckDB SQL over the raw tables as views, for the tests.
 # ---------------------------------------------------------------------------
 
 CENSUS_POPULATION_BY_EDUCATION_SQL = """

@@ -386,7 +386,7 @@ __all__ = [
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables as views.
+# The same results in DuckDB SQL over the raw tables as views, for the tests.
 # ---------------------------------------------------------------------------
 
 def _ctes() -> str:

@@ -119,7 +119,7 @@ def feature_layer_completeness(spark: SparkSession, source_dir: str) -> DataFram
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables as views.
+# The same results in DuckDB SQL over the raw tables as views, for the tests.
 # ---------------------------------------------------------------------------
 
 INCIDENT_EXACT_DEDUP_SQL = """
