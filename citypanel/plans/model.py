@@ -8,10 +8,9 @@ sub-counts are left out: they are parts of the label, known only afterwards.
 
 The model is MLlib gradient-boosted trees with absolute loss (the report's
 error measure). Training days end on a cut-off; the following month is the
-test. The last two training weeks validate the trees against predicting each
-parish's training median; the better of the two predicts the test days, so
-the model never does worse than that simple rule on held-out days it has not
-seen. The fitted pipeline is stored for reuse and the test errors of the
+test. The last two training weeks validate the trees against two simple
+rules, the parish's median and the parish's median on that weekday; the one
+with the lowest validation error predicts the test days. The fitted pipeline is stored for reuse and the test errors of the
 model and of the parish-mean baseline are stored beside it.
 """
 
@@ -47,22 +46,32 @@ def model_examples(panel: DataFrame) -> DataFrame:
         *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES])
 
 
-def parish_encoding(train: DataFrame) -> DataFrame:
-    """Median and mean daily complaints per parish over training days."""
-    return train.groupBy("concelho", "freguesia").agg(
+def parish_encoding(train: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Median and mean daily complaints per parish, and the median per parish and weekday."""
+    per_parish = train.groupBy("concelho", "freguesia").agg(
         F.percentile_approx("label", 0.5, 10000).cast("double").alias("parish_median"),
         F.avg("label").alias("parish_mean"))
-
-
-def with_features(rows: DataFrame, encoding: DataFrame) -> DataFrame:
-    """Join parish encodings and make every feature non-NULL (missing flags for weather)."""
-    out = rows.join(encoding, ["concelho", "freguesia"], "left")
-    fills = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in NUMERIC_FEATURES + ["parish_median", "parish_mean"]}
+    per_weekday = train.groupBy("concelho", "freguesia", "weekday").agg(
+        F.percentile_approx("label", 0.5, 10000).cast("double").alias("weekday_median"))
+    return per_parish, per_weekday
+
+
+def with_features(rows: DataFrame, encoding: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Join parish encodings and make every feature non-NULL (missing flags for weather).
+
+    A parish weekday without training days falls back to the parish median.
+    """
+    per_parish, per_weekday = encoding
+    out = (rows.join(per_parish, ["concelho", "freguesia"], "left")
+           .join(per_weekday, ["concelho", "freguesia", "weekday"], "left")
+           .withColumn("weekday_median", F.coalesce(F.col("weekday_median"), F.col("parish_median"))))
+    fills = {c: F.coalesce(F.col(c), F.lit(0.0))
+             for c in NUMERIC_FEATURES + ["parish_median", "parish_mean", "weekday_median"]}
     flags = {f"{c}_missing": F.col(c).isNull().cast("double") for c in ("temp_media", "precipitacao_total_mm")}
     return out.withColumns(flags).withColumns(fills)
 
 
-FEATURES = ["weekday", "weekend", "parish_median", "parish_mean", *NUMERIC_FEATURES,
+FEATURES = ["weekday", "weekend", "parish_median", "parish_mean", "weekday_median", *NUMERIC_FEATURES,
             "temp_media_missing", "precipitacao_total_mm_missing"]
 
 
@@ -92,21 +101,24 @@ def complaint_count_model_df(panel: DataFrame, train_end: dt.date = TRAIN_END,
     trial = _pipeline().fit(with_features(fit, fit_enc))
     scored_valid = trial.transform(with_features(valid, fit_enc)) \
         .withColumn("prediction", F.greatest(F.col("prediction"), F.lit(0.0)))
-    use_trees = (_mae(scored_valid, "prediction") or 0.0) <= (_mae(scored_valid, "parish_median") or 0.0)
+    candidates = {"gbt_absolute": "prediction", "parish_median": "parish_median",
+                  "parish_weekday_median": "weekday_median"}
+    errors = {name: _mae(scored_valid, col) for name, col in candidates.items()}
+    method = min(errors, key=lambda name: (errors[name] if errors[name] is not None else float("inf"), name))
 
     encoding = parish_encoding(train)
     model = _pipeline().fit(with_features(train, encoding))
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(with_features(test, encoding))
-    predicted = F.greatest(F.col("prediction"), F.lit(0.0)) if use_trees else F.col("parish_median")
+    predicted = F.greatest(F.col(candidates[method]), F.lit(0.0))
     out = scored.select(*KEYS, F.col("label").cast("long").alias("actual"), predicted.cast("double").alias("predicted"),
                         F.col("parish_mean").alias("_baseline"))
     report = out.agg(
         F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("test_mae"),
         F.avg(F.abs(F.col("actual") - F.col("_baseline"))).alias("baseline_mae"),
         F.count(F.lit(1)).alias("test_rows"),
-    ).withColumn("method", F.lit("gbt_absolute" if use_trees else "parish_median"))
+    ).withColumn("method", F.lit(method))
     return out.drop("_baseline"), report
 
 

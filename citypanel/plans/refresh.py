@@ -10,6 +10,8 @@ same report. The last step exports the panel as Parquet for reporting tools.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from citypanel.operators.aggregates import row_count_audit
@@ -35,8 +37,10 @@ class StageFailed(RuntimeError):
 
 
 def run_bronze(spark: SparkSession, source_dir: str) -> None:
-    for job in BRONZE_JOBS:
-        job(spark, source_dir)
+    """Run the bronze jobs concurrently (they are independent); any failure fails the stage."""
+    with ThreadPoolExecutor(max_workers=len(BRONZE_JOBS)) as pool:
+        for future in [pool.submit(job, spark, source_dir) for job in BRONZE_JOBS]:
+            future.result()
 
 
 def run_silver(spark: SparkSession, source_dir: str) -> None:
