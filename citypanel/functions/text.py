@@ -80,12 +80,13 @@ def trim_lower(c: Column | str) -> Column:
 def contains_any(c: Column | str, needles: list[str] | tuple[str, ...]) -> Column:
     """True when the text contains any needle, ignoring case but not accents.
 
+    Both sides are lower-cased (as SQL ``ILIKE '%needle%'`` does); the
+    lower-cased text is one shared subexpression for all needles and flags.
     NULL text gives false, so callers can map the result straight to flags.
     """
-    col = _col(c)
+    lowered = F.lower(_col(c))
     cond = None
     for needle in needles:
-        escaped = needle.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")
-        term = col.ilike(f"%{escaped}%")
+        term = lowered.contains(needle.lower())
         cond = term if cond is None else (cond | term)
     return F.coalesce(cond, F.lit(False))

@@ -8,6 +8,7 @@ is combined map-side and ships one row per task, not one per incident.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,20 +81,22 @@ ROW_COUNT_SCHEMA = T.StructType([
 ])
 
 
+def _stored_count(spark: SparkSession, name: str) -> int | None:
+    try:
+        return spark.table(name).count()
+    except Exception:
+        return None
+
+
 def row_count_audit(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """Row count per stored table; a table that cannot be read is reported with NULL.
 
-    Counts come from each table's own scan; the report is a small driver-side
-    list of one number per table.
+    Each count is its own small Spark job over the stored files; they are
+    submitted concurrently. The report is one number per table.
     """
-    rows = []
-    for name in names:
-        try:
-            count = spark.table(name).count()
-        except Exception:
-            count = None
-        rows.append((name, count))
-    return spark.createDataFrame(rows, ROW_COUNT_SCHEMA)
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        counts = list(pool.map(lambda name: _stored_count(spark, name), names))
+    return spark.createDataFrame(list(zip(names, counts)), ROW_COUNT_SCHEMA)
 
 
 def null_safe_sum(c: Column | str) -> Column:
