@@ -253,6 +253,25 @@ def approx_top_incident_types(spark: SparkSession, source_dir: str) -> DataFrame
     return approx_top_incident_types_df(incident_fact(RawTables(spark, source_dir).incidents))
 
 
+def incident_type_catalog_df(incidents: DataFrame) -> DataFrame:
+    """Normalized incident types with their spellings, counts, dates and keyword-flag hits.
+
+    Shows where the accent-sensitive keyword rules split one type (a spelling
+    without accents is not flagged as pests), to review the rules.
+    """
+    return incidents.groupBy(normalize_key("tipo").alias("type_key")).agg(
+        F.countDistinct("tipo").alias("spellings"),
+        F.count(F.lit(1)).alias("incidents"),
+        F.min(F.to_date("data_ocorrencia")).alias("first_date"),
+        F.max(F.to_date("data_ocorrencia")).alias("last_date"),
+        F.sum("is_pedido_recolha").cast("long").alias("recolha_rows"),
+        F.sum("is_pragas").cast("long").alias("pragas_rows"))
+
+
+def incident_type_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return incident_type_catalog_df(incident_fact(RawTables(spark, source_dir).incidents))
+
+
 # ---------------------------------------------------------------------------
 # Reports over the panel or several facts.
 # ---------------------------------------------------------------------------
@@ -568,3 +587,11 @@ SELECT i.data_ocorrencia, i.tipo, i.freguesia_join_key, i.concelho,
        w.temperatura_c, w.chuva_mm, w.vento_kmh, w.umidade_relativa
 FROM i LEFT JOIN w ON w.cn = {_key('i.concelho')} AND w.h = date_trunc('hour', i.data_ocorrencia)
 """
+
+INCIDENT_TYPE_CATALOG_SQL = f"""
+WITH {_ctes()}
+SELECT {_key('tipo')} AS type_key, COUNT(DISTINCT tipo) AS spellings, COUNT(*) AS incidents,
+       MIN(CAST(data_ocorrencia AS DATE)) AS first_date, MAX(CAST(data_ocorrencia AS DATE)) AS last_date,
+       SUM(is_pedido_recolha) AS recolha_rows, SUM(is_pragas) AS pragas_rows
+FROM s GROUP BY 1
+"""
