@@ -119,6 +119,20 @@ def test_point_clusters_chains_and_copies(spark):
     assert got[30] == (1, 30) and got[101] == (100, 2) and got[200] == (200, 1)
 
 
+def test_point_clusters_dense_and_boundary_points(spark):
+    # Made-up points: uniform scatter, two crowded spots 24.9 m and 25.1 m from a third,
+    # and negative coordinates, so sub-cell boxes of every rating are exercised.
+    import random
+    rng = random.Random(7)
+    rows = [(i, rng.uniform(-120.0, 120.0), rng.uniform(-120.0, 120.0)) for i in range(1, 301)]
+    rows += [(1000 + i, 500.0 + rng.uniform(0, 0.5), 500.0 + rng.uniform(0, 0.5)) for i in range(60)]
+    rows += [(2000 + i, 525.5 + rng.uniform(0, 0.05), 500.2) for i in range(60)]
+    rows += [(3000, 500.0, 524.9), (3001, 500.0, -600.0), (3002, 500.0, -625.1)]
+    points = spark.createDataFrame(rows, "OBJECTID long, x double, y double")
+    got = {r.OBJECTID: (r.cluster_id, r.cluster_size) for r in spatial.point_clusters_df(points).collect()}
+    assert got == _brute_clusters(rows, 25.0)
+
+
 def test_connected_components_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(200)], "src long, dst long")
     nodes = spark.range(201).select(F.col("id"))
