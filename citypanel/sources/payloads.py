@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,17 +51,17 @@ def _top_level_keys(payload: Column) -> Column:
 
 def page_status(pages: DataFrame, group: Sequence[str] = ("service", "layer"),
                 page_size: int = PAGE_SIZE) -> DataFrame:
-    """Per stored page: its feature count, whether it is usable, kept and aligned.
+    """Per stored page: its feature count, whether it is usable and whether it is kept.
 
-    A page is usable when its status is 200 and its payload is a JSON object
-    with a ``features`` array and no ``error`` member. Pages of a group are
-    taken in offset order up to and including the first one with fewer than
-    ``page_size`` features (a failed page counts as short); later pages are
-    not kept. ``aligned`` tells whether a kept page sits at offset
-    ``rank * page_size``, so a missing page shows as misalignment.
+    A page is usable (``ok``) when its status is 200 and its payload is a JSON
+    object with a ``features`` array and no ``error`` member. Pages of a group
+    are taken in offset order up to and including the first one with fewer
+    than ``page_size`` features (a failed page counts as short); later pages
+    are not kept.
 
-    Only this small per-page metadata goes through the window over a group;
-    the payloads stay where they are and are parsed later, page by page.
+    Only this small per-page metadata is aggregated per group; the payloads
+    stay where they are and are parsed later, page by page. The first short
+    offset is a grouped minimum joined back, so no group is sorted in one task.
     """
     features = F.get_json_object(F.col("payload"), "$.features")
     count = F.json_array_length(features)
@@ -69,33 +69,48 @@ def page_status(pages: DataFrame, group: Sequence[str] = ("service", "layer"),
     ok = (F.coalesce(F.col("status") == 200, F.lit(False)) & count.isNotNull()
           & F.coalesce(~F.array_contains(keys, "error"), F.lit(False)) & F.col("offset").isNotNull())
     meta = pages.select(*group, "offset", ok.alias("ok"), F.when(ok, count).otherwise(F.lit(0)).alias("n_features"))
-    by_group = Window.partitionBy(*group)
-    ordered = by_group.orderBy(F.col("offset").asc_nulls_last())
-    first_short = F.min(F.when(F.col("n_features") < page_size, F.col("offset"))).over(by_group)
-    return (meta
-            .withColumn("_first_short", first_short)
-            .withColumn("kept", F.col("_first_short").isNull() | (F.col("offset") <= F.col("_first_short"))
-                        | F.col("offset").isNull())
-            .withColumn("_rank", F.row_number().over(ordered) - 1)
-            .withColumn("aligned", F.coalesce(F.col("offset") == F.col("_rank") * page_size, F.lit(False)))
-            .drop("_first_short", "_rank"))
-
-
-def layer_completeness(pages: DataFrame, group: Sequence[str] = ("service", "layer"),
-                       page_size: int = PAGE_SIZE) -> DataFrame:
-    """Per group: stored pages, kept pages, whether it is usable and its feature count."""
-    status = page_status(pages, group, page_size)
+    first_short = meta.groupBy(*group).agg(
+        F.min(F.when(F.col("n_features") < page_size, F.col("offset"))).alias("_first_short"))
+    kept = (F.col("_first_short").isNull() | (F.col("offset") <= F.col("_first_short"))
+            | F.col("offset").isNull())
+    return meta.join(first_short, list(group), "inner").withColumn("kept", kept).drop("_first_short")
+
+
+def group_usability(status: DataFrame, group: Sequence[str] = ("service", "layer"),
+                    page_size: int = PAGE_SIZE) -> DataFrame:
+    """Per group: stored pages, kept pages, whether it is usable and its feature count.
+
+    A group is usable when every kept page is ok and the kept offsets are
+    exactly ``0, page_size, 2 * page_size, ...`` with none repeated, so a
+    missing or repeated page makes the whole group unusable. This is decided
+    from counts, the offsets' range and a distinct count, all partial
+    aggregates, instead of ranking the pages of a group.
+    """
     kept = F.col("kept")
+    kept_offset = F.when(kept, F.col("offset"))
     agg = status.groupBy(*group).agg(
         F.count(F.lit(1)).alias("pages"),
         F.count(F.when(kept, F.lit(1))).alias("kept_pages"),
-        F.min(F.when(kept, F.col("ok") & F.col("aligned"))).alias("_usable"),
+        F.count(kept_offset).alias("_kept_offsets"),
+        F.countDistinct(kept_offset).alias("_distinct_offsets"),
+        F.min(kept_offset).alias("_lowest"),
+        F.max(kept_offset).alias("_highest"),
+        F.min(F.when(kept, F.col("ok") & (F.col("offset") % page_size == 0))).alias("_all_ok"),
         F.sum(F.when(kept, F.col("n_features"))).alias("_features"))
-    usable = F.coalesce(F.col("_usable"), F.lit(False))
+    usable = F.coalesce(
+        F.col("_all_ok") & (F.col("_kept_offsets") == F.col("kept_pages"))
+        & (F.col("_distinct_offsets") == F.col("kept_pages")) & (F.col("_lowest") == 0)
+        & (F.col("_highest") == (F.col("kept_pages") - 1) * page_size), F.lit(False))
     return agg.select(*group, "pages", "kept_pages", usable.alias("usable"),
                       F.when(usable, F.col("_features")).otherwise(F.lit(0)).cast("long").alias("features"))
 
 
+def layer_completeness(pages: DataFrame, group: Sequence[str] = ("service", "layer"),
+                       page_size: int = PAGE_SIZE) -> DataFrame:
+    """Per group: stored pages, kept pages, whether it is usable and its feature count."""
+    return group_usability(page_status(pages, group, page_size), group, page_size)
+
+
 def complete_pages(pages: DataFrame, layer: int, group: Sequence[str] = ("service",),
                    page_size: int = PAGE_SIZE) -> DataFrame:
     """Kept pages of usable groups of one layer, with their parsed features.
@@ -105,9 +120,7 @@ def complete_pages(pages: DataFrame, layer: int, group: Sequence[str] = ("servic
     """
     of_layer = pages.filter(F.col("layer") == layer)
     status = page_status(of_layer, group, page_size)
-    usable = (status.groupBy(*group).agg(F.min(F.when(F.col("kept"), F.col("ok") & F.col("aligned")))
-                                         .alias("_usable"))
-              .filter(F.col("_usable")).drop("_usable"))
+    usable = group_usability(status, group, page_size).filter(F.col("usable")).select(*group)
     chosen = status.filter(F.col("kept")).join(usable, list(group), "left_semi").select(*group, "offset")
     kept_pages = of_layer.join(chosen, [*group, "offset"], "left_semi")
     return kept_pages.select(*group, "offset", F.from_json("payload", _FEATURES_TYPE)["features"].alias("features"))

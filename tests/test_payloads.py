@@ -59,6 +59,21 @@ def test_full_page_then_error_discards_the_service(spark):
     assert usable == {"a": False, "b": True, "c": False, "d": False, "e": False}
 
 
+def test_gap_repeat_or_off_grid_page_discards_the_service(spark):
+    pages = _pages(spark, [
+        ("gap", 0, 0, 200, _page(1000)), ("gap", 0, 2000, 200, _page(4, 2000)),
+        ("twice", 0, 0, 200, _page(1000)), ("twice", 0, 0, 200, _page(1000)),
+        ("twice", 0, 1000, 200, _page(3, 1000)),
+        ("grid", 0, 0, 200, _page(1000)), ("grid", 0, 500, 200, _page(1000, 500)),
+        ("grid", 0, 1500, 200, _page(2, 1500)),
+        ("fine", 0, 1000, 200, _page(7, 1000)), ("fine", 0, 0, 200, _page(1000))])
+    report = {r.service: (r.pages, r.kept_pages, r.usable, r.features) for r in layer_completeness(pages).collect()}
+    assert report == {"gap": (2, 2, False, 0), "twice": (3, 3, False, 0), "grid": (3, 3, False, 0),
+                      "fine": (2, 2, True, 1007)}
+    got = {r.service for r in flatten_features(complete_pages(pages, 0), bronze.POINT_FIELDS).collect()}
+    assert got == {"fine"}
+
+
 def test_geometry_replaces_attributes_and_numbers_keep_value(spark):
     pages = _pages(spark, [("a", 0, 0, 200, _page(2))])
     rows = {r.OBJECTID: r for r in flatten_features(complete_pages(pages, 0), bronze.POINT_FIELDS).collect()}
