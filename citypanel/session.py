@@ -22,7 +22,9 @@ def build_session(master: str | None = None, app_name: str = "citypanel",
     """A session with the settings the jobs are tuned for.
 
     AQE re-plans joins from runtime sizes (small shuffled sides become
-    broadcasts, skewed partitions are split), and the UI stays off.
+    broadcasts, skewed partitions are split), and the UI stays off. Streaming
+    state lives in RocksDB, so exact deduplication and per-key totals are
+    kept on local disk instead of the executors' heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +35,8 @@ def build_session(master: str | None = None, app_name: str = "citypanel",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

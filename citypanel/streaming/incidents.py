@@ -1,6 +1,6 @@
 """Daily complaint counts kept up to date from a stream of incident rows.
 
-Incident files are read as an append-only stream (one file per micro-batch,
+Incident files are read as an append-only stream (up to 64 files per micro-batch,
 in arrival order), typed like the silver incidents, and counted per day and
 parish key in a stateful aggregation. There is no watermark: a late row
 updates its earlier day and nothing is dropped for lateness; the state holds

@@ -45,8 +45,13 @@ class KeyedUpsert:
             updates.unpersist()
 
 
-def read_parquet_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """An append-only stream over a Parquet table, one file per micro-batch in arrival order.
+# Files taken into one micro-batch. Each micro-batch rewrites the keyed result
+# table once, so a large landing folder is read in a few large batches.
+FILES_PER_BATCH = 64
+
+
+def read_parquet_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """An append-only stream over a Parquet table, up to ``files_per_batch`` files per micro-batch.
 
     A table stored as a folder is streamed as the folder; a table stored as a
     single file is streamed from its folder with a file-name filter.
