@@ -163,3 +163,18 @@ def union_batches(dfs: Iterable[DataFrame]) -> DataFrame | None:
             continue
         out = df if out is None else out.unionByName(df, allowMissingColumns=True)
     return out
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A table stored as one large row group is read by a single task, which
+    then does all of the per-row typing alone. Such a scan is dealt out
+    round-robin to one partition per core first. Scans of large tables have
+    at least that many partitions already and pass through unchanged, with no
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
