@@ -51,12 +51,20 @@ def daily_readings(df: DataFrame, date: str, place: str, level: str, amount: str
                    key_name: str = "concelho_norm") -> DataFrame:
     """Per day and normalized place: mean and maximum level, total amount.
 
-    NULL readings are ignored; a group with only NULLs gives NULL.
+    NULL readings are ignored; a group with only NULLs gives NULL. Readings
+    are first reduced per day and place name as written, so the name key is
+    computed once per day and spelling instead of once per reading; the
+    partial sums and counts then combine exactly into the keyed totals.
     """
-    return df.groupBy(F.col(date).alias(date), normalize_key(place).alias(key_name)).agg(
-        F.avg(level).alias("temp_media"),
-        F.max(level).alias("temp_max"),
-        F.sum(amount).alias("precipitacao_total_mm"),
+    per_name = df.groupBy(date, place).agg(
+        F.sum(level).alias("_level_sum"),
+        F.count(level).alias("_level_n"),
+        F.max(level).alias("_level_max"),
+        F.sum(amount).alias("_amount"))
+    return per_name.groupBy(F.col(date).alias(date), normalize_key(place).alias(key_name)).agg(
+        F.try_divide(F.sum("_level_sum"), F.sum("_level_n")).alias("temp_media"),
+        F.max("_level_max").alias("temp_max"),
+        F.sum("_amount").alias("precipitacao_total_mm"),
     )
 
 
