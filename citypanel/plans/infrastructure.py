@@ -104,6 +104,39 @@ def point_service_level(spark: SparkSession, source_dir: str) -> DataFrame:
     return point_service_level_df(raw.recycling_points, raw.collection_circuits)
 
 
+def circuit_workload_df(circuits: DataFrame) -> DataFrame:
+    """Per collection circuit: containers, points served, installed and weekly collected litres.
+
+    ``weekly_litres`` adds each container's litres times its collections per
+    week; containers whose frequency text is not understood are left out of
+    it and counted in ``unscheduled_containers``. ``stream_mismatches``
+    counts containers whose waste stream differs from the circuit's (names
+    compared as keys), a sign of a container on the wrong round. One grouped
+    aggregate with map-side combining, so a circuit holding a third of all
+    containers is reduced before the shuffle.
+    """
+    freq = collections_per_week(F.col("CIRCUITO_PERIODICIDADE"))
+    litres = F.col("CONTENTOR_TOTAL_LITROS")
+    circuit_stream, container_stream = normalize_key("CIRCUITO_RESIDUO"), normalize_key("CONTENTOR_RESIDUO")
+    agg = circuits.groupBy(F.col("CIRCUITO_CODIGO").alias("circuit_code")).agg(
+        F.count(F.lit(1)).alias("containers"),
+        F.countDistinct("COD_SIG").alias("points"),
+        F.sum(litres).alias("_installed"),
+        F.sum(litres * freq).alias("_weekly"),
+        F.count(F.when(freq.isNull(), F.lit(1))).alias("unscheduled_containers"),
+        F.min("CIRCUITO_HORA_INICIO").alias("first_start"),
+        F.count(F.when(circuit_stream != container_stream, F.lit(1))).alias("stream_mismatches"))
+    return agg.select("circuit_code", F.col("containers").cast("long"), F.col("points").cast("long"),
+                      F.coalesce(F.col("_installed"), F.lit(0.0)).alias("installed_litres"),
+                      F.coalesce(F.col("_weekly"), F.lit(0.0)).alias("weekly_litres"),
+                      F.col("unscheduled_containers").cast("long"), "first_start",
+                      F.col("stream_mismatches").cast("long"))
+
+
+def circuit_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    return circuit_workload_df(RawTables(spark, source_dir).collection_circuits)
+
+
 def orphan_containers_df(circuits: DataFrame, points: DataFrame) -> DataFrame:
     """Containers whose point code matches no recycling point (NULL codes included)."""
     codes = points.select(F.col("COD_SIG").alias("_code"))
@@ -233,6 +266,17 @@ SELECT p.OBJECTID, p.COD_SIG, COALESCE(c.n, 0) AS containers, COALESCE(c.l, 0) A
 FROM recycling_points p LEFT JOIN c ON c.COD_SIG = p.COD_SIG
 """
 
+CIRCUIT_WORKLOAD_SQL = f"""
+WITH c AS (SELECT *, {_FREQ_SQL} AS f FROM collection_circuits)
+SELECT CIRCUITO_CODIGO AS circuit_code, COUNT(*) AS containers, COUNT(DISTINCT COD_SIG) AS points,
+       COALESCE(SUM(CONTENTOR_TOTAL_LITROS), 0) AS installed_litres,
+       COALESCE(SUM(CONTENTOR_TOTAL_LITROS * f), 0) AS weekly_litres,
+       COUNT(*) FILTER (WHERE f IS NULL) AS unscheduled_containers,
+       MIN(CIRCUITO_HORA_INICIO) AS first_start,
+       COUNT(*) FILTER (WHERE {_key('CIRCUITO_RESIDUO')} <> {_key('CONTENTOR_RESIDUO')}) AS stream_mismatches
+FROM c GROUP BY 1
+"""
+
 ORPHAN_CONTAINERS_SQL = """
 SELECT OBJECTID, COD_SIG, CIRCUITO_CODIGO, CONTENTOR_TOTAL_LITROS FROM collection_circuits c
 WHERE NOT EXISTS (SELECT 1 FROM recycling_points p WHERE p.COD_SIG = c.COD_SIG)
