@@ -41,6 +41,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_min.unionByName(self_link)
 
 
+def _differ(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two distinct edge lists differ, in one job (an edge missing from either side)."""
+    left = a.select("src", "dst", F.lit(True).alias("_in_a"))
+    right = b.select("src", "dst", F.lit(True).alias("_in_b"))
+    diff = left.join(right, ["src", "dst"], "full").filter(F.col("_in_a").isNull() | F.col("_in_b").isNull())
+    return not diff.isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "id") -> DataFrame:
     """Component label (smallest node id of the component) of every node.
 
@@ -52,9 +60,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "id
     current = _both_ways(edges).checkpoint()
     for _ in range(MAX_ROUNDS):
         nxt = _both_ways(_small_star(_both_ways(_large_star(current)))).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        changed = _differ(nxt, current)
         current = nxt
-        if changed == 0:
+        if not changed:
             break
     labels = current.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("component"))
     return (nodes.select(F.col(node_col).alias("_node")).distinct()
