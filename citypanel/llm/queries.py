@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypanel.llm.decontamination import benchmark_matches
+from citypanel.llm.neighbours import nearest
 from citypanel.llm.packing import packed, token_pieces
+from citypanel.llm.passages import repeated_passages
 from citypanel.llm.personal_data import personal_data
 from citypanel.llm.secret_scan import secrets
 from citypanel.llm.shingle_join import similar_documents
@@ -80,3 +82,13 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.85 or more on four-word shingles."""
     return similar_documents(read_raw(spark, source_dir, "documents"))
+
+
+def repeated_document_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with an earlier document."""
+    return repeated_passages(read_raw(spark, source_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, by graph search over all."""
+    return nearest(read_raw(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0)
