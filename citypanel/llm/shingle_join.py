@@ -31,7 +31,7 @@ from citypanel.operators.components import connected_components
 #: One more shared shingle is asked for per so many shingles of a set.
 SHINGLES_PER_MATCH = 20
 #: The most shared shingles that the second prefix asks for.
-MOST_MATCHES = 4
+MOST_MATCHES = 2
 
 def _needed(size: Column, percent: int) -> Column:
     """The least overlap of a set of ``size`` with a similar one."""
@@ -95,7 +95,7 @@ def _candidates(sketches: DataFrame, percent: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Rare-first prefixes: ``set_id, size, most`` (a partner's largest size), ``matches, shingle``."""
+    """Rare-first prefixes: ``set_id, size, most`` (a partner's largest size), ``matches, short, place, shingle``."""
     shingles = sets.select("set_id", F.explode("shingles").alias("shingle"))
     shared = (shingles.join(_frequent(shingles), "shingle").groupBy("set_id")
               .agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("shared")))
@@ -107,9 +107,13 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     cost = F.aggregate(F.slice("shared", 1, F.col("length")), F.lit(0).cast("long"), lambda s, x: s + x["sets"])
     matches = F.least(F.lit(MOST_MATCHES), 1 + F.floor(F.log2(1 + cost / F.col("size")))).cast("int")
     most = F.floor(common * (100 / percent + 1) - F.col("size") + 1e-6)
+    # With a partner of its own size or larger, more must be shared and a shorter prefix will do.
+    overlap = F.floor((F.col("size") * 2 * percent + 99 + percent) / (100 + percent))
+    short = common - overlap + F.col("matches")
     return (sized.withColumn("matches", matches)
-            .select("set_id", "size", most.alias("most"), "matches",
-                    F.explode(F.slice("shared", 1, F.col("length") + F.col("matches") - 1)["shingle"]).alias("shingle")))
+            .select("set_id", "size", most.alias("most"), "matches", short.alias("short"),
+                    F.posexplode(F.slice("shared", 1, F.col("length") + F.col("matches") - 1)["shingle"])
+                    .alias("place", "shingle")))
 
 
 def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 4,
@@ -140,10 +144,12 @@ def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str =
     grouped = stored(prefixes.join(groups, "set_id"), "grouped")
     places = hubs.join(groups.select(F.col("set_id").alias("hub"), F.col("component").alias("hub_component")), "hub")
     left_over = (grouped.join(places, "shingle").filter("component != hub_component and most >= smallest")
-                 .select("set_id").distinct())
+                 .filter("size > smallest or place < short").select("set_id").distinct())
     a, b = grouped.join(left_over, "set_id", "left_semi").alias("a"), grouped.alias("b")
     allowed = ((F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
-               & (F.col("b.size") <= F.col("a.most")) & (F.col("a.size") <= F.col("b.most")))
+               & (F.col("b.size") <= F.col("a.most")) & (F.col("a.size") <= F.col("b.most"))
+               & ((F.col("a.size") > F.col("b.size")) | (F.col("a.place") < F.col("a.short")))
+               & ((F.col("b.size") > F.col("a.size")) | (F.col("b.place") < F.col("b.short"))))
     more = (a.join(b, allowed).groupBy(F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst"))
             .agg(F.count("*").alias("shared"), F.min(F.least("a.matches", "b.matches")).alias("asked"))
             .filter("shared >= asked").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")))
