@@ -163,27 +163,3 @@ def union_batches(dfs: Iterable[DataFrame]) -> DataFrame | None:
             continue
         out = df if out is None else out.unionByName(df, allowMissingColumns=True)
     return out
-
-
-# A scan of at most this many input splits (at most this many times
-# spark.sql.files.maxPartitionBytes of data) is cheap to re-deal.
-NARROW_SCAN_SPLITS = 8
-# Upper bound on the partitions a narrow scan is dealt into.
-SPREAD_PARTITIONS = 64
-
-
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a narrow scan over the cores before expensive per-row work.
-
-    A table stored as one large row group is read by a single task, which
-    then does all of the per-row typing alone. A scan with few splits and
-    fewer partitions than the session has cores is dealt out round-robin to
-    one partition per core (at most ``SPREAD_PARTITIONS``); its data is at
-    most a few splits, so the extra shuffle is small. Scans of larger tables
-    pass through unchanged, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits >= cores or splits > NARROW_SCAN_SPLITS:
-        return df
-    return df.repartition(min(cores, SPREAD_PARTITIONS))

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from citypanel.session import checkpoint_dir
 
-# Safety bound on rounds; convergence normally takes far fewer.
-MAX_ROUNDS = 64
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
@@ -58,12 +55,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "id
     spark = nodes.sparkSession
     checkpoint_dir(spark)
     current = _both_ways(edges).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    changed = True
+    while changed:
         nxt = _both_ways(_small_star(_both_ways(_large_star(current)))).checkpoint()
         changed = _differ(nxt, current)
         current = nxt
-        if not changed:
-            break
     labels = current.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("component"))
     return (nodes.select(F.col(node_col).alias("_node")).distinct()
             .join(labels, F.col("_node") == F.col("src"), "left")

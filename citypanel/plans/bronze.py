@@ -165,9 +165,9 @@ def bronze_incident_resource(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_geocode(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per place: numeric coordinates of its first geocoder hit."""
-    latest = latest_responses(RawTables(spark, source_dir).api_responses, "geocoder")
-    return first_coordinates(latest.filter(F.col("status") == 200))
+    """Per place: numeric coordinates of the first hit in its latest successful geocoder response."""
+    answered = RawTables(spark, source_dir).api_responses.filter(F.col("status") == 200)
+    return first_coordinates(latest_responses(answered, "geocoder"))
 
 
 def map_nodes(elements: DataFrame) -> DataFrame:

@@ -405,12 +405,17 @@ __all__ = [
 
 
 # ---------------------------------------------------------------------------
-# The same results in DuckDB SQL over the raw tables as views, for the tests.
+# The same results in DuckDB SQL, for the tests: raw and stored tables are views under their names.
 # ---------------------------------------------------------------------------
 
 def _ctes() -> str:
-    from citypanel.plans.silver import SILVER_GEOGRAPHY_SQL, SILVER_INCIDENTS_SQL, SILVER_WEATHER_SQL
-    return f"g AS ({SILVER_GEOGRAPHY_SQL}), s AS ({SILVER_INCIDENTS_SQL}), met AS ({SILVER_WEATHER_SQL})"
+    """The parishes as stored, and the typed facts."""
+    return f"g AS (SELECT * FROM silver_dim_geografia), {_facts()}"
+
+
+def _facts() -> str:
+    from citypanel.plans.silver import SILVER_INCIDENTS_SQL, SILVER_WEATHER_SQL
+    return f"s AS ({SILVER_INCIDENTS_SQL}), met AS ({SILVER_WEATHER_SQL})"
 
 
 def _key(column: str) -> str:
@@ -419,7 +424,7 @@ def _key(column: str) -> str:
 
 
 COMPLAINTS_PER_PARISH_MONTH_SQL = f"""
-WITH {_ctes()}
+WITH {_facts()}
 SELECT freguesia_join_key, strftime(data_ocorrencia, '%Y-%m') AS month, COUNT(*) AS complaints,
        SUM(is_pedido_recolha) AS recolha, SUM(is_pragas) AS pragas
 FROM s WHERE data_ocorrencia IS NOT NULL AND freguesia_join_key IS NOT NULL
@@ -439,7 +444,7 @@ FROM c JOIN m USING (codigoine)
 """
 
 COMPLAINTS_BY_TYPE_MONTH_SQL = f"""
-WITH {_ctes()}
+WITH {_facts()}
 SELECT {_key('tipo')} AS type_key, strftime(data_ocorrencia, '%Y-%m') AS month, COUNT(*) AS complaints
 FROM s WHERE data_ocorrencia IS NOT NULL GROUP BY 1, 2
 """
@@ -459,7 +464,7 @@ GROUP BY 1, 2
 COMPLAINTS_PER_SUBSECTION_MONTH_SQL = _subsection_sql()
 
 TOP_PARISHES_WEEKLY_SQL = f"""
-WITH {_ctes()},
+WITH {_facts()},
 w AS (SELECT CAST(date_trunc('week', data_ocorrencia) AS DATE) AS week_start, freguesia_join_key,
              COUNT(*) AS complaints
       FROM s WHERE data_ocorrencia IS NOT NULL AND freguesia_join_key IS NOT NULL GROUP BY 1, 2),
@@ -499,15 +504,14 @@ FROM st WHERE d >= DATE '2023-01-29' AND c >= 5 AND c > baseline_mean + 3 * base
 """
 
 APPROX_TOP_INCIDENT_TYPES_SQL = f"""
-WITH {_ctes()},
+WITH {_facts()},
 c AS (SELECT {_key('tipo')} AS type_key, COUNT(*) AS approx_count FROM s GROUP BY 1)
 SELECT type_key, approx_count FROM c WHERE approx_count >= 0.01 * (SELECT COUNT(*) FROM s)
 """
 
 
 def _panel_period_sql() -> str:
-    from citypanel.plans.gold import GOLD_DAILY_PANEL_SQL
-    return (f"SELECT * FROM ({GOLD_DAILY_PANEL_SQL}) p "
+    return ("SELECT * FROM gold_fact_analise_diaria "
             "WHERE data_referencia BETWEEN DATE '2025-06-01' AND DATE '2025-12-15'")
 
 
@@ -543,9 +547,8 @@ FROM (SELECT DISTINCT concelho FROM munis) mu LEFT JOIN st USING (concelho)
 
 
 def _capacity_sql() -> str:
-    from citypanel.plans.silver import SILVER_RECYCLING_POINTS_SQL
     return f"""
-WITH {_ctes()}, pts AS ({SILVER_RECYCLING_POINTS_SQL}),
+WITH {_ctes()}, pts AS (SELECT * FROM silver_dim_ecopontos_cml),
 keys AS (SELECT DISTINCT freguesia_norm FROM g),
 cap AS (SELECT freguesia_join_key, SUM(COALESCE(capacidade_litros, 0)) AS c FROM pts GROUP BY 1),
 cmp AS (SELECT freguesia_join_key, COUNT(*) AS n FROM s
@@ -562,9 +565,8 @@ CAPACITY_VS_COMPLAINTS_SQL = _capacity_sql()
 
 
 def _rollup_sql() -> str:
-    from citypanel.plans.gold import GOLD_DAILY_PANEL_SQL
     return f"""
-WITH p AS ({GOLD_DAILY_PANEL_SQL})
+WITH p AS (SELECT * FROM gold_fact_analise_diaria)
 SELECT CASE GROUPING(concelho, month) WHEN 0 THEN 'month' WHEN 1 THEN 'municipality' ELSE 'total' END AS level,
        concelho, month, SUM(total_queixas_diarias) AS complaints, SUM(queixas_recolha) AS recolha,
        SUM(queixas_pragas) AS pragas
@@ -589,7 +591,7 @@ FROM i LEFT JOIN w ON w.cn = {_key('i.concelho')} AND w.h = date_trunc('hour', i
 """
 
 INCIDENT_TYPE_CATALOG_SQL = f"""
-WITH {_ctes()}
+WITH {_facts()}
 SELECT {_key('tipo')} AS type_key, COUNT(DISTINCT tipo) AS spellings, COUNT(*) AS incidents,
        MIN(CAST(data_ocorrencia AS DATE)) AS first_date, MAX(CAST(data_ocorrencia AS DATE)) AS last_date,
        SUM(is_pedido_recolha) AS recolha_rows, SUM(is_pragas) AS pragas_rows

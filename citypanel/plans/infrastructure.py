@@ -203,23 +203,18 @@ def osm_tag_key_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# The same results in DuckDB SQL over the raw tables as views, for the tests.
+# The same results in DuckDB SQL, for the tests: raw and stored tables are views under their names.
 # ---------------------------------------------------------------------------
 
 def _sql_parts():
-    from citypanel.plans.silver import (
-        SILVER_GEOGRAPHY_SQL,
-        SILVER_INCIDENTS_SQL,
-        SILVER_RECYCLING_POINTS_SQL,
-        duckdb_key,
-    )
-    return SILVER_GEOGRAPHY_SQL, SILVER_INCIDENTS_SQL, SILVER_RECYCLING_POINTS_SQL, duckdb_key
+    from citypanel.plans.silver import SILVER_INCIDENTS_SQL, duckdb_key
+    return SILVER_INCIDENTS_SQL, duckdb_key
 
 
-_GEO, _INC, _PTS, _key = _sql_parts()
+_INC, _key = _sql_parts()
 
 CAPACITY_PER_RESIDENT_SQL = f"""
-WITH g AS ({_GEO}), pts AS ({_PTS}),
+WITH g AS (SELECT * FROM silver_dim_geografia), pts AS (SELECT * FROM silver_dim_ecopontos_cml),
 par AS (SELECT DISTINCT codigoine, freguesia, freguesia_norm, populacao_residente_distrito AS pop FROM g),
 cap AS (SELECT freguesia_join_key, COUNT(*) AS n, SUM(COALESCE(capacidade_litros, 0)) AS c FROM pts GROUP BY 1)
 SELECT par.codigoine, par.freguesia, COALESCE(cap.n, 0) AS num_rows, COALESCE(cap.c, 0) AS capacity_litros,
@@ -230,7 +225,7 @@ FROM par LEFT JOIN cap ON cap.freguesia_join_key = par.freguesia_norm
 """
 
 CONTAINERS_BY_WASTE_STREAM_SQL = f"""
-WITH pts AS ({_PTS})
+WITH pts AS (SELECT * FROM silver_dim_ecopontos_cml)
 SELECT freguesia_join_key,
        SUM(CASE WHEN tipo_residuo_contentor = 'Embalagens' THEN COALESCE(capacidade_litros, 0) ELSE 0 END) AS embalagens,
        SUM(CASE WHEN tipo_residuo_contentor = 'Papel e Cartão' THEN COALESCE(capacidade_litros, 0) ELSE 0 END) AS papel,
@@ -292,7 +287,7 @@ SELECT {_key('FRE_AB')} AS freguesia_join_key, TPRS_AB, COUNT(*) AS points FROM
 """
 
 PARISH_KEY_MATCH_AUDIT_SQL = f"""
-WITH g AS ({_GEO}), s AS ({_INC}),
+WITH g AS (SELECT * FROM silver_dim_geografia), s AS ({_INC}),
 k AS (SELECT DISTINCT freguesia_norm FROM g),
 r AS (SELECT 'incidents' AS source, {_key('freguesia')} AS join_key FROM s
       UNION ALL SELECT 'points', {_key('FRE_AB')} FROM recycling_points),

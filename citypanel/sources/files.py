@@ -69,8 +69,8 @@ def csv_sink(df: DataFrame, path: str, skip_empty: bool = False) -> bool:
 
 
 def parquet_export(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = ()) -> str:
-    """Export ``df`` as a Parquet folder, replacing the whole folder."""
-    writer = df.write.mode("overwrite")
+    """Export ``df`` as a Parquet folder, replacing the whole folder whatever the session's overwrite mode."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -80,7 +80,7 @@ def parquet_export(df: DataFrame, path: str, partition_by: tuple[str, ...] | lis
 def new_version_path(spark: SparkSession, kind: str, name: str, root: str | None = None) -> str:
     """A fresh, never-used folder for one version of a named output."""
     base = root or storage_root(spark)
-    token = f"v{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}_{uuid.uuid4().hex[:12]}"
+    token = f"v{time.time_ns():020d}_{uuid.uuid4().hex[:12]}"
     return f"{base}/{kind}/{safe_name(name)}/{token}"
 
 
@@ -110,7 +110,20 @@ def replace_table(df: DataFrame, name: str, root: str | None = None) -> DataFram
     return spark.table(name)
 
 
-def temp_table(df: DataFrame, name: str) -> DataFrame:
-    """Register ``df`` as a temporary view for later stages and SQL users."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def stored_path(spark: SparkSession, name: str, root: str | None = None) -> str | None:
+    """Folder of the newest complete version of a stored table, or null if there is none.
+
+    Version folders are named by time and a version counts once its write has committed, so another
+    process finds the same table without a shared catalog.
+    """
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{root or storage_root(spark)}/tables/{safe_name(name)}/*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    return max((str(f.getPath().getParent()) for f in found or ()), default=None)
+
+
+def open_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
+    """The newest complete version of a stored table, also in a session that did not write it."""
+    path = stored_path(spark, name, root)
+    if path is None:
+        raise FileNotFoundError(f"no stored table {name}")
+    return spark.read.parquet(path)

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypanel.functions.text import normalize_key
+from citypanel.sources.files import open_table
 from citypanel.sources.tables import raw_path
-from citypanel.streaming.upsert import KeyedUpsert, read_parquet_stream, run_available, stream_checkpoint
+from citypanel.streaming.upsert import KeyedUpsert, read_parquet_stream, run_available, source_table, stream_checkpoint
 
 DAILY_WEATHER_TABLE = "stream_weather_daily"
 DAILY_WEATHER_KEYS = ("data_referencia", "concelho_norm")
@@ -30,14 +31,16 @@ def daily_weather(readings: DataFrame) -> DataFrame:
         F.sum("chuva_mm").alias("precipitacao_total_mm"))
 
 
-def stream_daily_weather(spark: SparkSession, path: str, table: str = DAILY_WEATHER_TABLE,
+def stream_daily_weather(spark: SparkSession, path: str, table: str | None = None,
                          checkpoint: str | None = None) -> DataFrame:
-    """Bring ``table`` up to date with every reading file under ``path``; returns the table."""
+    """Bring ``table`` up to date with every reading file under ``path``; returns the table.
+
+    Unless named, the table belongs to this source alone."""
+    table = table or source_table(DAILY_WEATHER_TABLE, path)
     stream = read_parquet_stream(spark, path)
     run_available(daily_weather(stream), KeyedUpsert(table, DAILY_WEATHER_KEYS),
                   checkpoint or stream_checkpoint(spark, table, path), table)
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return open_table(spark, table)
 
 
 def weather_stream_dedup_daily(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -73,16 +73,3 @@ def test_reports_stay_in_the_jvm(spark, sf001):
                 complaints.incident_weather_at_hour):
         plan = _plan(job(spark, sf001))
         assert "EvalPython" not in plan and "CartesianProduct" not in plan
-
-
-def test_narrow_scan_is_spread_and_wide_scan_is_left_alone(spark, tmp_path):
-    from citypanel.operators.cleaning import SPREAD_PARTITIONS, spread_narrow_scan
-    cores = spark.sparkContext.defaultParallelism
-    narrow_path, wide_path = str(tmp_path / "narrow"), str(tmp_path / "wide")
-    spark.range(1000).coalesce(1).write.parquet(narrow_path)
-    spark.range(1000).repartition(cores).write.parquet(wide_path)
-    narrow = spread_narrow_scan(spark.read.parquet(narrow_path))
-    wide = spark.read.parquet(wide_path)
-    assert narrow.rdd.getNumPartitions() == min(cores, SPREAD_PARTITIONS) or cores <= 1
-    assert sorted(r.id for r in narrow.collect()) == list(range(1000))
-    assert "Exchange" not in _plan(spread_narrow_scan(wide))
