@@ -24,12 +24,12 @@ from citypanel.llm.storage import stored
 #: Links per node.
 LINKS = 20
 #: Random rotations for the first links, and how many vectors next to each other in their order are compared.
-ROTATIONS = 12
+ROTATIONS = 16
 BLOCK = 2048
 #: Rounds of comparing neighbours of neighbours.
 ROUNDS = 2
 #: So many of the nearest nodes found are followed in a search.
-BEAM = 64
+BEAM = 96
 
 
 def usable_vectors(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
