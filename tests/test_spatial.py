@@ -81,6 +81,29 @@ def test_nearest_target_far_queries_and_ties(spark):
     assert got[(-38.0, 170.0)].nearest_id == far[1]
 
 
+def test_nearest_target_crowds_strays_and_date_line(spark):
+    # Made-up locations: a crowd on one street corner, a town, a stray target at (0, 0), both sides of the
+    # date line and a pole; queries in the same places and far from all of them.
+    import random
+    rng = random.Random(3)
+    places = [(38.7 + rng.uniform(0, 1e-5), -9.1 + rng.uniform(0, 1e-5)) for _ in range(400)]
+    places += [(rng.uniform(38.6, 38.9), rng.uniform(-9.3, -9.0)) for _ in range(400)]
+    places += [(0.0, 0.0), (10.0, 179.95), (10.0, -179.9), (89.9, 20.0)]
+    targets = [(i, lat, lon) for i, (lat, lon) in enumerate(places)]
+    asked = [(38.7 + rng.uniform(0, 1e-5), -9.1 + rng.uniform(0, 1e-5)) for _ in range(100)]
+    asked += [(rng.uniform(38.5, 39.0), rng.uniform(-9.4, -8.9)) for _ in range(200)]
+    asked += [(10.0, 179.99), (10.0, -179.99), (10.0, 180.0), (10.0, -180.0), (89.9, -160.0), (-60.0, 100.0), (5.0, 5.0)]
+    got = nearest_target(spark.createDataFrame(asked, "q_lat double, q_lon double"),
+                         spark.createDataFrame(targets, "t_id long, t_lat double, t_lon double")).collect()
+    assert len(got) == len(set(asked))
+    for row in got:
+        d, _ = _brute_nearest(row.q_lat, row.q_lon, targets)
+        assert row.distance_m == pytest.approx(d, rel=1e-9, abs=1e-6)
+    none = nearest_target(spark.createDataFrame([(1.0, 2.0)], "q_lat double, q_lon double"),
+                          spark.createDataFrame([], "t_id long, t_lat double, t_lon double")).collect()
+    assert [(r.q_lat, r.nearest_id, r.distance_m) for r in none] == [(1.0, None, None)]
+
+
 def _brute_clusters(points, link):
     parent = {p[0]: p[0] for p in points}
 
@@ -153,9 +176,12 @@ def test_hotspots_cover_all_located_incidents(spark, sf001):
 def test_parish_name_reconciliation_expands_abbreviations(spark):
     # Made-up names in the export's abbreviation style.
     parishes = spark.createDataFrame([("1", "D", "A", "Santa Nevevovo"), ("1", "D", "A", "Nossa Senhora de Nelo da Ribeira"),
-                                      ("2", "D", "B", "São Brício da Várzea"), ("2", "D", "B", "Résa de Baixo")],
+                                      ("2", "D", "B", "São Brício da Várzea"), ("2", "D", "B", "Résa de Baixo"),
+                                      ("2", "D", "B", "Parque das Nações"), ("2", "D", "B", "Penha de França"),
+                                      ("2", "D", "B", "Pontal das Nações")],
                                      "codigoine string, distrito string, concelho string, freguesia string")
-    points = spark.createDataFrame([("StaNevevovo",), ("N.Sra.NelodaRibeira",), ("S.BríciodaVárzea",), ("Xpto",)],
+    points = spark.createDataFrame([("StaNevevovo",), ("N.Sra.NelodaRibeira",), ("S.BríciodaVárzea",), ("Xpto",), ("Par.Nações",),
+                                     ("PenhaFrança",)],
                                    "FRE_AB string")
     incidents = spark.createDataFrame([("  RÉSA DE BAIXO ",), ("RésadeBaixo",)], "Freguesia string")
     got = {(r.source, r.raw_name): (r.freguesia, r.method)
@@ -164,5 +190,7 @@ def test_parish_name_reconciliation_expands_abbreviations(spark):
     assert got[("points", "N.Sra.NelodaRibeira")] == ("Nossa Senhora de Nelo da Ribeira", "compact")
     assert got[("points", "S.BríciodaVárzea")] == ("São Brício da Várzea", "compact")
     assert got[("points", "Xpto")] == (None, None)
+    assert got[("points", "Par.Nações")] == ("Parque das Nações", "shortened")
+    assert got[("points", "PenhaFrança")] == ("Penha de França", "shortened")
     assert got[("incidents", "  RÉSA DE BAIXO ")] == ("Résa de Baixo", "exact")
     assert got[("incidents", "RésadeBaixo")] == ("Résa de Baixo", "compact")
