@@ -1,43 +0,0 @@
-"""Column expressions shared by all jobs."""
-
-from citypanel.functions.dates import (
-    date_lit,
-    month_label,
-    parse_local_timestamp,
-    to_local_date,
-    week_start,
-    weekday_name,
-    weekend_flag,
-)
-from citypanel.functions.geo import (
-    great_circle_m,
-    mercator_to_lat,
-    mercator_to_lon,
-    planar_distance,
-)
-from citypanel.functions.text import (
-    contains_any,
-    normalize_key,
-    strip_accents,
-    strip_edge_spaces,
-    trim_lower,
-)
-
-__all__ = [
-    "contains_any",
-    "date_lit",
-    "great_circle_m",
-    "mercator_to_lat",
-    "mercator_to_lon",
-    "month_label",
-    "normalize_key",
-    "parse_local_timestamp",
-    "planar_distance",
-    "strip_accents",
-    "strip_edge_spaces",
-    "to_local_date",
-    "trim_lower",
-    "week_start",
-    "weekday_name",
-    "weekend_flag",
-]

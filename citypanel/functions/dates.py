@@ -8,8 +8,6 @@ under ANSI mode.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,23 +49,11 @@ def parse_local_timestamp(c: Column | str) -> Column:
             .otherwise(F.lit(None).cast("timestamp_ntz")))
 
 
-def to_local_date(c: Column | str) -> Column:
-    """Calendar date of a wall-clock timestamp."""
-    return F.to_date(F.col(c) if isinstance(c, str) else c)
-
-
 def month_label(c: Column | str) -> Column:
     """``yyyy-MM`` label of a date or timestamp."""
     return F.date_format(F.col(c) if isinstance(c, str) else c, "yyyy-MM")
 
 
-def date_lit(value: dt.date | str) -> Column:
-    """A DATE literal."""
-    if isinstance(value, str):
-        value = dt.date.fromisoformat(value)
-    return F.lit(value)
-
-
 def weekday_name(c: Column | str) -> Column:
     """Full English weekday name (``Sunday``)."""
     return F.date_format(F.col(c) if isinstance(c, str) else c, "EEEE")

@@ -21,17 +21,6 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def project_cast(df: DataFrame, mapping: Sequence[tuple[str, Column | str, str | None]]) -> DataFrame:
-    """Select, rename and cast: ``(output name, source column or expression, type or None)``."""
-    cols = []
-    for name, source, dtype in mapping:
-        col = _c(source)
-        if dtype:
-            col = col.cast(dtype)
-        cols.append(col.alias(name))
-    return df.select(*cols)
-
-
 def conform_columns(df: DataFrame, schema: StructType) -> DataFrame:
     """Give ``df`` exactly the columns of ``schema``, in its order.
 
@@ -100,14 +89,6 @@ def history_end(end_year: int, today: dt.date) -> dt.date:
     return dt.date(end_year, 12, 31)
 
 
-def history_window(df: DataFrame, ts: str, start_year: int, end_year: int, today: dt.date) -> DataFrame:
-    """Keep rows whose date lies from 1 January of ``start_year`` to the window end."""
-    first = dt.date(start_year, 1, 1)
-    last = history_end(end_year, today)
-    day = F.to_date(F.col(ts))
-    return df.filter(day.between(F.lit(first), F.lit(last)))
-
-
 def keyword_flags(df: DataFrame, text: str, flags: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add one 0/1 column per flag: 1 when the text holds any of its substrings.
 
@@ -135,11 +116,6 @@ def first_match(rules: Sequence[tuple[str, Sequence[tuple[str, Sequence[str]]]]]
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
-def classify_first_match(df: DataFrame, output: str, rules, default: str) -> DataFrame:
-    """Add ``output`` with the label of the first matching rule, else ``default``."""
-    return df.withColumn(output, first_match(rules, default))
-
-
 # Text values read as true for a yes/no tag.
 TRUTHY_VALUES = ("yes", "true", "1")
 

@@ -79,12 +79,6 @@ def attach_totals(dim: DataFrame, totals: DataFrame, left_key: str, right_key: s
     return dim.join(totals, cond, "inner").drop(totals[right_key])
 
 
-def enrich_by_code(assets: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    """Every asset with each matching detail row (codes compared as text); may fan out."""
-    d = details.withColumnRenamed(key, "_detail_key")
-    return assets.join(d, assets[key].cast("string") == d["_detail_key"].cast("string"), "left").drop("_detail_key")
-
-
 def attach_daily(spine: DataFrame, facts: DataFrame, spine_date: str, spine_key: str,
                  fact_date: str, fact_key: str) -> DataFrame:
     """Left join of daily facts (one row per day and key) onto the spine."""

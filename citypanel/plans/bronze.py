@@ -4,7 +4,8 @@ Each job decodes one kind of landing row on the executors (see
 ``citypanel.sources.payloads``), writes the rows as a headed CSV folder under
 ``<storage root>/bronze/<name>`` (replacing the previous output) and returns
 the folder read back with the declared schema. Failed requests are skipped,
-never fatal; write failures raise.
+never fatal; write failures raise. Decoded rows are checkpointed, so that the
+test for emptiness and the write do not parse the payloads twice.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citypanel.session import storage_root
-from citypanel.sources.files import csv_scan, csv_sink
+from citypanel.session import checkpoint_dir, storage_root
+from citypanel.sources.files import csv_scan, csv_sink, replace_table
 from citypanel.operators.cleaning import filter_by_tag
-from citypanel.plans.silver import parse_tags
+from citypanel.plans.silver import MAP_NODE_TAGS, parse_tags
 from citypanel.sources.payloads import (
     backfill_code,
     complete_pages,
@@ -63,6 +64,12 @@ CENSUS_SCHEMA = ("indicator string, region string, geocod string, dim_3 string,
                  "dim_5 string, valor bigint, ano_referencia string")
 WEATHER_SCHEMA = ("datetime timestamp_ntz, temperatura_c double, chuva_mm double, vento_kmh double, "
                   "umidade_relativa int, concelho string")
+# Columns of the incident export.
+INCIDENT_FIELDS = {
+    "dt_registo": "string", "area": "string", "tipo": "string", "Subseccao": "string", "Latitude_Subseccao": "double",
+    "Longitude_Subseccao": "double", "Freguesia": "string",
+}
+INCIDENT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in INCIDENT_FIELDS.items())
 GEOGRAPHY_SCHEMA = "codigoine string, distrito string, concelho string, freguesia string"
 
 
@@ -76,10 +83,15 @@ def bronze_path(spark: SparkSession, name: str) -> str:
 
 
 def write_bronze(df: DataFrame, name: str, schema: str, skip_empty: bool = True,
-                 partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write a bronze CSV folder and return it read back (empty when nothing was written)."""
+                 partition_by: tuple[str, ...] = (), multiline: bool = True) -> DataFrame:
+    """Write a bronze CSV folder and return it read back (empty when nothing was written).
+
+    Without ``multiline`` large files are read in parts; no value may then hold a line break.
+    """
     spark = df.sparkSession
     path = bronze_path(spark, name)
+    checkpoint_dir(spark)
+    df = df.checkpoint()
     if skip_empty and df.isEmpty():
         return spark.createDataFrame([], schema)
     if partition_by:
@@ -89,10 +101,10 @@ def write_bronze(df: DataFrame, name: str, schema: str, skip_empty: bool = True,
         reordered = T.StructType.fromDDL(schema)
         data_fields = [f for f in reordered.fields if f.name not in partition_by]
         back = csv_scan(spark, path, T.StructType(data_fields + [f for f in reordered.fields
-                                                                 if f.name in partition_by]))
+                                                                 if f.name in partition_by]), multiline)
         return back.select(*[F.col(f"`{f.name}`") for f in reordered.fields])
     csv_sink(df, path)
-    return csv_scan(spark, path, schema)
+    return csv_scan(spark, path, schema, multiline)
 
 
 # ---------------------------------------------------------------------------
@@ -130,7 +142,7 @@ def census_cells_from_responses(responses: DataFrame) -> DataFrame:
 def bronze_census_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
     """Census cells, written as one CSV folder per indicator."""
     rows = census_cells_from_responses(RawTables(spark, source_dir).api_responses)
-    return write_bronze(rows, "censo_indicadores", CENSUS_SCHEMA, partition_by=("indicator",))
+    return write_bronze(rows, "censo_indicadores", CENSUS_SCHEMA, partition_by=("indicator",), multiline=False)
 
 
 def weather_from_responses(responses: DataFrame, start_year: int = WEATHER_START_YEAR,
@@ -143,7 +155,7 @@ def weather_from_responses(responses: DataFrame, start_year: int = WEATHER_START
 
 def bronze_weather_series(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = weather_from_responses(RawTables(spark, source_dir).api_responses)
-    return write_bronze(rows, "open_meteo", WEATHER_SCHEMA)
+    return write_bronze(rows, "open_meteo", WEATHER_SCHEMA, multiline=False)
 
 
 def geography_from_responses(responses: DataFrame, district: str = DISTRICT) -> DataFrame:
@@ -161,20 +173,35 @@ def bronze_geography(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bronze_incident_resource(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per open-data package: the resource to download for incident reports."""
-    return pick_resource(RawTables(spark, source_dir).api_responses.filter(F.col("source") == "catalogo"))
+    catalog = RawTables(spark, source_dir).api_responses.filter(F.col("source") == "catalogo")
+    return replace_table(pick_resource(catalog), "bronze_recurso_ocorrencias")
+
+
+def incidents_from_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read a downloaded incident export, headed CSV, into the stored bronze incident table.
+
+    Columns are found by name, in any order, after a byte-order mark or not. Text stays as exported and
+    empty text is NULL. An export that lacks a column or holds an unreadable row or number raises, and
+    the stored table stays as it was.
+    """
+    schema = csv_scan(spark, path, infer=False).schema
+    read = csv_scan(spark, path, schema)
+    named = read.toDF(*(name.lstrip("\ufeff") for name in read.columns))
+    return replace_table(named.select(*(F.col(name).cast(kind) for name, kind in INCIDENT_FIELDS.items())),
+                         "bronze_ocorrencias")
 
 
 def bronze_geocode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per place: numeric coordinates of the first hit in its latest successful geocoder response."""
     answered = RawTables(spark, source_dir).api_responses.filter(F.col("status") == 200)
-    return first_coordinates(latest_responses(answered, "geocoder"))
+    return replace_table(first_coordinates(latest_responses(answered, "geocoder")), "bronze_geocoder")
 
 
 def map_nodes(elements: DataFrame) -> DataFrame:
-    """Recycling nodes of the map, one column per tag key found on them."""
+    """Recycling nodes of the map, with the tags that the silver table needs as columns."""
     nodes = filter_by_tag(elements.select("osm_id", "type", "lat", "lon", parse_tags().alias("tag_map")),
                           "node", {"amenity": "recycling"}, tags_col="tag_map")
-    return widen_tags(nodes)
+    return widen_tags(nodes, MAP_NODE_TAGS)
 
 
 def bronze_map_nodes(spark: SparkSession, source_dir: str) -> DataFrame:

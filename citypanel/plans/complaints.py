@@ -395,7 +395,34 @@ def incident_weather_at_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return incident_weather_at_hour_df(geo, inc, raw.weather_hourly)
 
 
+def incident_municipality_df(incidents: DataFrame, parishes: DataFrame) -> DataFrame:
+    """Every incident with the code of its municipality, where its parish name and subsection settle it.
+
+    A parish name may occur in several municipalities; a subsection code begins with that of its
+    municipality. ``outcome`` is ``matched``, ``ambiguous`` or ``none``. Both lookups have one row per
+    key, so no incident is lost or doubled.
+    """
+    areas = parishes.select("codigoine", normalize_key("freguesia").alias("_name")).filter(
+        ~F.col("codigoine").eqNullSafe("N/A") & ~parishes["freguesia"].eqNullSafe("N/A")).distinct()
+    by_name = areas.groupBy("_name").agg(F.count(F.lit(1)).alias("_areas"), F.max("codigoine").alias("_only"))
+    by_code = areas.select(F.col("_name").alias("_name2"), F.col("codigoine").alias("_code"))
+    rows = incidents.select("dt_registo", "tipo", "Subseccao", "Freguesia", normalize_key("Freguesia").alias("_key"))
+    found = (rows.join(by_name, F.col("_key") == F.col("_name"), "left")
+             .join(by_code, (F.col("_key") == F.col("_name2")) & (F.substring("Subseccao", 1, 6) == F.col("_code")), "left"))
+    candidates = F.when(F.col("Subseccao").isNull(), F.coalesce("_areas", F.lit(0))).otherwise(
+        F.col("_code").isNotNull().cast("long"))
+    code = F.when(candidates == 1, F.when(F.col("Subseccao").isNull(), F.col("_only")).otherwise(F.col("_code")))
+    return found.select("dt_registo", "tipo", "Subseccao", "Freguesia", code.alias("codigoine"),
+                        F.when(candidates == 0, "none").when(candidates == 1, "matched").otherwise("ambiguous").alias("outcome"))
+
+
+def incident_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return incident_municipality_df(raw.incidents, raw.parishes)
+
+
 __all__ = [
+    "incident_municipality",
     "approx_daily_complaint_quantiles", "approx_distinct_subsections", "approx_top_incident_types",
     "capacity_vs_complaints", "complaint_spike_days", "complaints_by_type_month",
     "complaints_per_1000_residents", "complaints_per_parish_month", "complaints_per_subsection_month",

@@ -6,10 +6,12 @@ points, so a code shared by many containers never multiplies rows in a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citypanel.functions.text import normalize_key, trim_lower
+from citypanel.functions.text import normalize_key, strip_accents, trim_lower
 from citypanel.operators.aggregates import capacity_by_area
 from citypanel.plans.silver import asset_dim, geography_dim, incident_fact, parse_tags, schedule_category
 from citypanel.sources.tables import RawTables
@@ -202,6 +204,95 @@ def osm_tag_key_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     return osm_tag_key_inventory_df(RawTables(spark, source_dir).map_elements)
 
 
+# Weekdays in a schedule's text, from Monday, as written without accents and in lower case.
+WEEKDAYS = ("2ª", "3ª", "4ª", "5ª", "6ª", "sabado", "domingo")
+EVERY_DAY = "diariamente"
+
+
+def collection_weekdays(rule: Column) -> Column:
+    """Weekdays (1 Monday to 7 Sunday) that a schedule's text names, as a sorted array.
+
+    ``A a B`` stands for every day from A to B, past Sunday if need be.
+    """
+    text = strip_accents(F.lower(rule))
+    day = "|".join(WEEKDAYS)
+    number = F.create_map(*(F.lit(x) for pair in zip(WEEKDAYS, range(1, 8)) for x in pair))
+
+    def numbers(pattern: str, group: int) -> Column:
+        return F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), lambda name: number[name])
+
+    span = rf"({day})(?:[\s-]*feira)?\s+a\s+(?=({day}))"
+    spans = F.zip_with(numbers(span, 1), numbers(span, 2), lambda first, last: F.transform(
+        F.sequence(first, F.when(last < first, last + 7).otherwise(last)), lambda d: (d - 1) % 7 + 1))
+    named = F.array_sort(F.array_distinct(F.concat(numbers(f"({day})", 1), F.flatten(spans))))
+    return F.when(text.contains(EVERY_DAY), F.sequence(F.lit(1), F.lit(7))).otherwise(named)
+
+
+def _point_parishes(points: DataFrame) -> DataFrame:
+    return points.select("COD_SIG", normalize_key("FRE_AB").alias("freguesia_join_key"))
+
+
+def weekday_collection_plan_df(circuits: DataFrame, points: DataFrame) -> DataFrame:
+    """Containers and litres to empty per weekday, parish and waste stream.
+
+    Containers without a readable weekday stand under a NULL one. They are added up per point before
+    the join, and count once for every point that has their code.
+    """
+    days = collection_weekdays(F.col("CIRCUITO_REGRA"))
+    per_point = (circuits.select("COD_SIG", F.col("CIRCUITO_RESIDUO").alias("residuo"), "CONTENTOR_TOTAL_LITROS",
+                                 F.explode_outer(days).alias("weekday"))
+                 .groupBy("COD_SIG", "residuo", "weekday")
+                 .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.coalesce("CONTENTOR_TOTAL_LITROS", F.lit(0.0))).alias("_litros")))
+    return (per_point.join(_point_parishes(points), "COD_SIG", "left").groupBy("weekday", "freguesia_join_key", "residuo")
+            .agg(F.sum("_n").alias("contentores"), F.sum("_litros").alias("litros")))
+
+
+def weekday_collection_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return weekday_collection_plan_df(raw.collection_circuits, raw.recycling_points)
+
+
+TREND_START = dt.date(2023, 1, 1)
+TREND_END = dt.date(2025, 12, 1)
+
+
+def parish_capacity_trend_df(installations: DataFrame, points: DataFrame, first: dt.date = TREND_START,
+                             last: dt.date = TREND_END) -> DataFrame:
+    """Containers and litres in place at the end of each month per parish, and the change in litres.
+
+    Every installation adds to the month it was placed in and takes away from the month of its removal;
+    running totals of these changes give the months' ends.
+    """
+    placed, removed = F.to_date("DATA_INSTALACAO"), F.to_date("DATA_REMOCAO")
+    litres = F.coalesce(F.bround("CONTENTOR_TOTAL_LITROS", 0), F.lit(0.0)).cast("long")
+    real = installations.filter(placed.isNotNull() & (removed.isNull() | (removed > placed)))
+    changes = real.select("COD_SIG", F.explode(F.array(
+        F.struct(placed.alias("day"), F.lit(1).alias("n"), litres.alias("l")),
+        F.struct(removed.alias("day"), F.lit(-1).alias("n"), (-litres).alias("l")))).alias("c"))
+    before = F.lit(first) - F.expr("INTERVAL 1 MONTH")
+    month = F.greatest(F.trunc("c.day", "month"), before.cast("date"))
+    monthly = (changes.filter(F.col("c.day").isNotNull()).groupBy("COD_SIG", month.alias("_month"))
+               .agg(F.sum("c.n").alias("n"), F.sum("c.l").alias("l")).filter(F.col("_month") <= F.lit(last)))
+    parishes = _point_parishes(points)
+    months = F.explode(F.sequence(before.cast("date"), F.lit(last), F.expr("INTERVAL 1 MONTH")))
+    spine = parishes.select("freguesia_join_key").distinct().select(
+        "freguesia_join_key", months.alias("_month"), F.lit(0).alias("n"), F.lit(0).alias("l"))
+    changed = monthly.join(parishes, "COD_SIG").select("freguesia_join_key", "_month", "n", "l").unionByName(spine)
+    so_far = Window.partitionBy("freguesia_join_key").orderBy("_month")
+    totals = changed.groupBy("freguesia_join_key", "_month").agg(F.sum("n").alias("n"), F.sum("l").alias("l"))
+    return totals.select(
+        "freguesia_join_key", "_month", F.sum("n").over(so_far).alias("contentores"),
+        F.sum("l").over(so_far).alias("capacidade_litros"), F.col("l").alias("variacao_litros"),
+    ).filter(F.col("_month") >= F.lit(first)).select(
+        "freguesia_join_key", F.date_format("_month", "yyyy-MM").alias("month"), "contentores", "capacidade_litros",
+        "variacao_litros")
+
+
+def parish_capacity_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return parish_capacity_trend_df(raw.container_installations, raw.recycling_points)
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL, for the tests: raw and stored tables are views under their names.
 # ---------------------------------------------------------------------------

@@ -10,15 +10,16 @@ The model is MLlib gradient-boosted trees with absolute loss (the report's
 error measure). Training days end on a cut-off; the following month is the
 test. The last two training weeks validate the trees against two simple
 rules, the parish's median and the parish's median on that weekday; the one
-with the lowest validation error predicts the test days. The fitted pipeline is stored for reuse and the test errors of the
-model and of the parish-mean baseline are stored beside it.
+with the lowest validation error predicts the test days. What that method needs (the
+encodings, and the trees if they won) is stored for reuse, and the test errors of the
+model and of the parish-mean baseline are stored with its path.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 
 from citypanel.plans.complaints import INCIDENT_PERIOD_END, INCIDENT_PERIOD_START
 from citypanel.plans.gold import panel_from_raw
-from citypanel.session import checkpoint_dir, storage_root
-from citypanel.sources.files import replace_table
+from citypanel.session import checkpoint_dir
+from citypanel.sources.files import new_version_path, replace_table
 from citypanel.sources.tables import RawTables
 
 TRAIN_END = dt.date(2025, 11, 15)
@@ -74,6 +75,10 @@ def with_features(rows: DataFrame, encoding: tuple[DataFrame, DataFrame]) -> Dat
 FEATURES = ["weekday", "weekend", "parish_median", "parish_mean", "weekday_median", *NUMERIC_FEATURES,
             "temp_media_missing", "precipitacao_total_mm_missing"]
 
+# Methods to choose from, with the column that holds their prediction.
+TREES = "gbt_absolute"
+CANDIDATES = {TREES: "prediction", "parish_median": "parish_median", "parish_weekday_median": "weekday_median"}
+
 
 def _pipeline(seed: int = 7) -> Pipeline:
     return Pipeline(stages=[
@@ -83,50 +88,56 @@ def _pipeline(seed: int = 7) -> Pipeline:
     ])
 
 
-def _mae(df: DataFrame, prediction: str) -> float | None:
-    return df.select(F.avg(F.abs(F.col("label") - F.col(prediction)))).first()[0]
+def predict_complaints(examples: DataFrame, model_path: str, method: str) -> DataFrame:
+    """``examples`` (see ``model_examples``) with the stored model's prediction in ``predicted``.
 
+    ``parish_mean``, the baseline, is there too. ``model_path`` and ``method`` stand in the stored table
+    ``complaint_model_report``.
+    """
+    read = examples.sparkSession.read
+    described = with_features(examples, (read.parquet(f"{model_path}/parishes"), read.parquet(f"{model_path}/weekdays")))
+    if method == TREES:
+        described = PipelineModel.load(f"{model_path}/trees").transform(described)
+    return described.withColumn("predicted", F.greatest(F.col(CANDIDATES[method]), F.lit(0.0)))
 
-def complaint_count_model_df(panel: DataFrame, train_end: dt.date = TRAIN_END,
-                             model_path: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Test-day predictions and a one-row error report (model and baseline test MAE)."""
-    checkpoint_dir(panel.sparkSession)
-    examples = model_examples(panel).checkpoint()
+
+def fit_complaint_model(examples: DataFrame, model_path: str, train_end: dt.date = TRAIN_END) -> str:
+    """Choose a method on the last training weeks, fit it on all training days and store what it predicts with.
+
+    Returns the method's name. The trees are fitted a second time only if they were the best.
+    """
     day = F.col("data_referencia")
     train = examples.filter(day <= F.lit(train_end))
-    test = examples.filter(day > F.lit(train_end))
     fit_end = train_end - dt.timedelta(days=VALIDATION_DAYS)
     fit, valid = train.filter(day <= F.lit(fit_end)), train.filter(day > F.lit(fit_end))
     fit_enc = parish_encoding(fit)
-    trial = _pipeline().fit(with_features(fit, fit_enc))
-    scored_valid = trial.transform(with_features(valid, fit_enc)) \
-        .withColumn("prediction", F.greatest(F.col("prediction"), F.lit(0.0)))
-    candidates = {"gbt_absolute": "prediction", "parish_median": "parish_median",
-                  "parish_weekday_median": "weekday_median"}
-    errors = {name: _mae(scored_valid, col) for name, col in candidates.items()}
+    scored = _pipeline().fit(with_features(fit, fit_enc)).transform(with_features(valid, fit_enc))
+    errors = scored.agg(*(F.avg(F.abs(F.col("label") - F.greatest(F.col(column), F.lit(0.0)))).alias(name)
+                          for name, column in CANDIDATES.items())).first().asDict()
     method = min(errors, key=lambda name: (errors[name] if errors[name] is not None else float("inf"), name))
 
     encoding = parish_encoding(train)
-    model = _pipeline().fit(with_features(train, encoding))
-    if model_path:
-        model.write().overwrite().save(model_path)
-    scored = model.transform(with_features(test, encoding))
-    predicted = F.greatest(F.col(candidates[method]), F.lit(0.0))
-    out = scored.select(*KEYS, F.col("label").cast("long").alias("actual"), predicted.cast("double").alias("predicted"),
-                        F.col("parish_mean").alias("_baseline"))
-    report = out.agg(
-        F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("test_mae"),
-        F.avg(F.abs(F.col("actual") - F.col("_baseline"))).alias("baseline_mae"),
-        F.count(F.lit(1)).alias("test_rows"),
-    ).withColumn("method", F.lit(method))
-    return out.drop("_baseline"), report
+    for rows, name in zip(encoding, ("parishes", "weekdays")):
+        rows.write.parquet(f"{model_path}/{name}")
+    if method == TREES:
+        _pipeline().fit(with_features(train, encoding)).save(f"{model_path}/trees")
+    return method
 
 
 def complaint_count_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit, store and evaluate the model; returns the test-day predictions."""
+    checkpoint_dir(spark)
     panel = panel_from_raw(RawTables(spark, source_dir), INCIDENT_PERIOD_START,
                            INCIDENT_PERIOD_END + dt.timedelta(days=1))
-    root = storage_root(spark)
-    predictions, report = complaint_count_model_df(panel, model_path=f"{root}/models/complaint_count")
+    examples = model_examples(panel).checkpoint()
+    model_path = new_version_path(spark, "models", "complaint_count")
+    method = fit_complaint_model(examples, model_path)
+    scored = predict_complaints(examples.filter(F.col("data_referencia") > F.lit(TRAIN_END)), model_path, method)
+    report = scored.agg(
+        F.avg(F.abs(F.col("label") - F.col("predicted"))).alias("test_mae"),
+        F.avg(F.abs(F.col("label") - F.col("parish_mean"))).alias("baseline_mae"),
+        F.count(F.lit(1)).alias("test_rows"),
+    ).withColumns({"method": F.lit(method), "model_path": F.lit(model_path)})
     replace_table(report, "complaint_model_report")
-    return replace_table(predictions, "complaint_model_predictions")
+    return replace_table(scored.select(*KEYS, F.col("label").cast("long").alias("actual"), "predicted"),
+                         "complaint_model_predictions")

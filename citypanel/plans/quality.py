@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,22 @@ from citypanel.functions.text import strip_edge_spaces
 from citypanel.operators.cleaning import union_batches
 from citypanel.plans.gold import CALENDAR_END, CALENDAR_START
 from citypanel.sources.files import replace_table
-from citypanel.sources.payloads import layer_completeness
+from citypanel.plans.bronze import WEATHER_END_YEAR, WEATHER_START_YEAR, WEATHER_TODAY
+from citypanel.sources.payloads import (
+    HOURLY_TYPE,
+    STRING_MAP,
+    child_items,
+    code_from,
+    complete_series,
+    hit_coordinates,
+    indicator_records,
+    layer_completeness,
+    page_features,
+    parent_items,
+    parent_name,
+    series_bounds,
+    usable_place,
+)
 from citypanel.sources.tables import RAW_TABLES, RawTables
 
 PROFILE_SCHEMA = T.StructType([
@@ -36,6 +51,8 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     for i, c in enumerate(df.columns):
         col = F.col(f"`{c}`")
         aggs.append(F.count(F.when(col.isNull(), F.lit(1))).alias(f"_n{i}"))
+        if isinstance(df.schema[c].dataType, T.StringType):
+            col = F.when(F.length(col) > 64, F.sha2(col, 256)).otherwise(col)  # whole payloads are not shuffled
         aggs.append(F.countDistinct(col).alias(f"_d{i}"))
     wide = df.agg(*aggs)
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count"),
@@ -118,6 +135,40 @@ def feature_layer_completeness(spark: SparkSession, source_dir: str) -> DataFram
     return layer_completeness(RawTables(spark, source_dir).feature_pages)
 
 
+def refetch_list_df(responses: DataFrame, pages: DataFrame) -> DataFrame:
+    """Requests without any usable response, with their attempts, for the next fetch to repeat."""
+    payload = F.col("payload")
+    ok = F.coalesce((F.col("status") == 200) & usable_payload(F.col("source"), payload), F.lit(False))
+    fetched = responses.select("source", "request_key", "status", "fetched_at", ok.alias("ok"))
+    key = F.concat_ws("|", *(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("service", "layer", "offset")))
+    page_ok = F.coalesce(F.col("status") == 200, F.lit(False)) & page_features(payload).isNotNull()
+    paged = pages.select(F.lit("features").alias("source"), key.alias("request_key"), "status", "fetched_at", page_ok.alias("ok"))
+    return (fetched.unionByName(paged).groupBy("source", "request_key")
+            .agg(F.count(F.lit(1)).alias("attempts"), F.count(F.when(F.col("status") == 429, 1)).alias("throttled"),
+                 F.max("fetched_at").alias("last_fetched_at"), F.max("ok").alias("_ok"))
+            .filter(~F.col("_ok")).drop("_ok"))
+
+
+def refetch_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return refetch_list_df(raw.api_responses, raw.feature_pages)
+
+
+def usable_payload(source: Column, payload: Column) -> Column:
+    """Whether a stored answer holds what its source's bronze job reads from it."""
+    doc = F.from_json(payload, HOURLY_TYPE)
+    window = series_bounds(WEATHER_START_YEAR, WEATHER_END_YEAR, WEATHER_TODAY)
+    hours = F.exists(doc["hourly"]["time"], lambda t: parse_local_timestamp(t).between(*window))
+    return (F.when(source == "municipios", F.exists(parent_items(payload), lambda item: F.coalesce(parent_name(item) != "", F.lit(False))))
+            .when(source == "municipio", code_from(F.from_json(payload, STRING_MAP)) != "")
+            .when(source == "freguesias", F.size(child_items(payload)) > 0)
+            .when(source == "catalogo", F.get_json_object(payload, "$.success") == "true")
+            .when(source == "indicador", F.size(indicator_records(payload)) > 0)
+            .when(source == "geocoder", usable_place(*hit_coordinates(payload)))
+            .when(source == "meteo", complete_series(doc) & hours)
+            .otherwise(F.lit(True)))
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL over the raw tables as views, for the tests.
 # ---------------------------------------------------------------------------

@@ -29,6 +29,8 @@ BRONZE_JOBS = (
     bronze.bronze_weather_series,
     bronze.bronze_geography,
     bronze.bronze_map_nodes,
+    bronze.bronze_geocode,
+    bronze.bronze_incident_resource,
 )
 
 

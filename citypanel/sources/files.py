@@ -40,19 +40,19 @@ _CSV_READ_OPTIONS = {
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None,
-             multiline: bool = True) -> DataFrame:
+             multiline: bool = True, infer: bool = True) -> DataFrame:
     """Read headed CSV.
 
     With a schema, columns bind by position and the header line is skipped, so a
     byte-order mark before the first name cannot rename a column. Without one,
-    types are inferred. ``multiline`` allows quoted newlines; it reads each file
+    types are inferred, or all columns are text without ``infer``. ``multiline`` allows quoted newlines; it reads each file
     in one task, so turn it off for large files known to have none.
     """
     reader = spark.read.options(**_CSV_READ_OPTIONS).option("multiLine", str(bool(multiline)).lower())
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "true")
     else:
-        reader = reader.option("inferSchema", "true")
+        reader = reader.option("inferSchema", str(bool(infer)).lower())
     return reader.csv(path)
 
 

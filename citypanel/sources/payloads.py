@@ -19,15 +19,16 @@ from pyspark.sql import types as T
 
 from citypanel.functions.dates import parse_local_timestamp
 from citypanel.operators.cleaning import history_end
+from citypanel.session import checkpoint_dir
 
 # Features per full page of the paged feature service.
 PAGE_SIZE = 1000
 
-_STRING_MAP = T.MapType(T.StringType(), T.StringType())
+STRING_MAP = T.MapType(T.StringType(), T.StringType())
 _FEATURES_TYPE = T.StructType([
     T.StructField("features", T.ArrayType(T.StructType([
-        T.StructField("attributes", _STRING_MAP),
-        T.StructField("geometry", _STRING_MAP),
+        T.StructField("attributes", STRING_MAP),
+        T.StructField("geometry", STRING_MAP),
     ]))),
 ])
 
@@ -49,6 +50,12 @@ def _top_level_keys(payload: Column) -> Column:
 # Paged feature service.
 # ---------------------------------------------------------------------------
 
+def page_features(payload: Column) -> Column:
+    """Number of features of a page; NULL without a ``features`` array or with an ``error`` member."""
+    fine = F.coalesce(~F.array_contains(_top_level_keys(payload), "error"), F.lit(False))
+    return F.when(fine, F.json_array_length(F.get_json_object(payload, "$.features")))
+
+
 def page_status(pages: DataFrame, group: Sequence[str] = ("service", "layer"),
                 page_size: int = PAGE_SIZE) -> DataFrame:
     """Per stored page: its feature count, whether it is usable and whether it is kept.
@@ -59,16 +66,15 @@ def page_status(pages: DataFrame, group: Sequence[str] = ("service", "layer"),
     than ``page_size`` features (a failed page counts as short); later pages
     are not kept.
 
-    Only this small per-page metadata is aggregated per group; the payloads
-    stay where they are and are parsed later, page by page. The first short
+    Only this small per-page metadata is aggregated per group. It is
+    checkpointed, so the payloads are read for it once. The first short
     offset is a grouped minimum joined back, so no group is sorted in one task.
     """
-    features = F.get_json_object(F.col("payload"), "$.features")
-    count = F.json_array_length(features)
-    keys = _top_level_keys(F.col("payload"))
-    ok = (F.coalesce(F.col("status") == 200, F.lit(False)) & count.isNotNull()
-          & F.coalesce(~F.array_contains(keys, "error"), F.lit(False)) & F.col("offset").isNotNull())
-    meta = pages.select(*group, "offset", ok.alias("ok"), F.when(ok, count).otherwise(F.lit(0)).alias("n_features"))
+    checkpoint_dir(pages.sparkSession)
+    count = page_features(F.col("payload"))
+    ok = F.coalesce(F.col("status") == 200, F.lit(False)) & count.isNotNull() & F.col("offset").isNotNull()
+    meta = pages.select(*group, "offset", ok.alias("ok"),
+                        F.when(ok, count).otherwise(F.lit(0)).alias("n_features")).checkpoint()
     first_short = meta.groupBy(*group).agg(
         F.min(F.when(F.col("n_features") < page_size, F.col("offset"))).alias("_first_short"))
     kept = (F.col("_first_short").isNull() | (F.col("offset") <= F.col("_first_short"))
@@ -148,41 +154,37 @@ def flatten_features(pages: DataFrame, fields: Mapping[str, T.DataType | str],
 # Map elements with open-ended tags.
 # ---------------------------------------------------------------------------
 
-TAGS_MAP = _STRING_MAP
-BASE_COLUMNS = ("osm_id", "lat", "lon")
-
-
-def tag_keys(elements: DataFrame, tags: str = "tag_map") -> list[str]:
-    """Distinct tag keys used by the elements, sorted (schema discovery: one small list of names)."""
-    keys = elements.select(F.explode(F.map_keys(tags)).alias("k")).distinct().orderBy("k")
-    return [r.k for r in keys.collect()]
+BASE_COLUMNS = ("osm_id", "lat", "lon", "tags")
 
 
-def widen_tags(elements: DataFrame, keys: Sequence[str] | None = None, tags: str = "tag_map") -> DataFrame:
-    """One row per element: ``osm_id``, ``lat``, ``lon`` and one text column per tag key.
+def widen_tags(elements: DataFrame, keys: Sequence[str], tags: str = "tag_map") -> DataFrame:
+    """One row per element: ``osm_id``, ``lat``, ``lon``, one text column per key of ``keys``, all tags as JSON.
 
-    ``elements`` carries the parsed tag map in ``tags``. Without ``keys`` the
-    keys are discovered from the data. Absent tags are NULL; a ``lat`` or
-    ``lon`` tag replaces the element's coordinate.
+    ``elements`` carries the parsed tag map in ``tags``. Tag keys are open-ended, so only the named ones
+    become columns; a key whose column would clash with another, in any case, is refused. Absent tags
+    are NULL; a ``lat`` or ``lon`` tag replaces the element's coordinate.
     """
-    names = list(keys) if keys is not None else tag_keys(elements, tags)
+    taken = set(BASE_COLUMNS)
+    for key in keys:
+        if key.lower() in taken:
+            raise ValueError(f"tag {key!r} cannot be a column: the name is taken")
+        taken.add(key.lower())
 
     def tag(key: str) -> Column:
         return F.try_element_at(F.col(tags), F.lit(key))
 
-    base = [F.col("osm_id")]
-    for coord in ("lat", "lon"):
-        base.append(F.when(F.map_contains_key(F.col(tags), coord), tag(coord).try_cast("double"))
-                    .otherwise(F.col(coord)).alias(coord))
-    extra = [tag(k).alias(k) for k in names if k not in BASE_COLUMNS]
-    return elements.select(*base, *extra)
+    def coordinate(name: str) -> Column:
+        return F.when(F.map_contains_key(F.col(tags), name), tag(name).try_cast("double")).otherwise(F.col(name)).alias(name)
+
+    return elements.select("osm_id", coordinate("lat"), coordinate("lon"), *(tag(k).alias(k) for k in keys),
+                           F.to_json(tags).alias("tags"))
 
 
 # ---------------------------------------------------------------------------
 # Census indicator responses.
 # ---------------------------------------------------------------------------
 
-_RECORDS = T.ArrayType(_STRING_MAP)
+_RECORDS = T.ArrayType(STRING_MAP)
 
 
 def _member(map_col: str, key: str) -> Column:
@@ -195,28 +197,28 @@ _YEAR_RECORDS = T.MapType(T.StringType(), _RECORDS)
 CENSUS_RECORD_FIELDS = ("geocod", "dim_3", "dim_3_t", "dim_4", "dim_5", "valor")
 
 
-def unnest_indicator(responses: DataFrame) -> DataFrame:
-    """Census cells of indicator responses, one row per record.
+def indicator_records(payload: Column) -> Column:
+    """Records of an indicator response with their year, as one array; NULL for other payloads.
 
-    Shapes: the first item's ``Dados`` is an object year -> records (rows are
-    stamped with the year), or a list of records (no year); otherwise the
-    payload itself is the record list. Other shapes give no rows. ``valor`` is
-    read as a whole number.
+    Shapes: the first item's ``Dados`` is an object year -> records (stamped with the year), or a list of
+    records (no year); otherwise the payload itself is the record list.
     """
-    dados = F.get_json_object(F.col("payload"), "$[0].Dados")
-    shaped = responses.select("indicator", "region", "payload", dados.alias("_dados"))
-    dados_text = F.ltrim(F.col("_dados"))
-    by_year = (shaped.filter(dados_text.startswith("{"))
-               .select("indicator", "region",
-                       F.explode(F.from_json("_dados", _YEAR_RECORDS)).alias("ano_referencia", "_records"))
-               .select("indicator", "region", "ano_referencia", F.explode("_records").alias("_rec")))
-    listed = (shaped.filter(dados_text.startswith("["))
-              .select("indicator", "region", F.lit(None).cast("string").alias("ano_referencia"),
-                      F.explode(F.from_json("_dados", _RECORDS)).alias("_rec")))
-    bare = (shaped.filter(F.col("_dados").isNull() & F.ltrim(F.col("payload")).startswith("["))
-            .select("indicator", "region", F.lit(None).cast("string").alias("ano_referencia"),
-                    F.explode(F.from_json("payload", _RECORDS)).alias("_rec")))
-    records = by_year.unionByName(listed).unionByName(bare)
+    def of_year(records: Column, year: Column) -> Column:
+        return F.transform(records, lambda record: F.struct(year.alias("year"), record.alias("record")))
+
+    dados = F.get_json_object(payload, "$[0].Dados")
+    none = F.lit(None).cast("string")
+    by_year = F.transform(F.map_entries(F.from_json(dados, _YEAR_RECORDS)), lambda e: of_year(
+        F.coalesce(e["value"], F.array().cast(_RECORDS)), e["key"]))
+    return (F.when(F.ltrim(dados).startswith("{"), F.flatten(by_year))
+            .when(F.ltrim(dados).startswith("["), of_year(F.from_json(dados, _RECORDS), none))
+            .when(dados.isNull() & F.ltrim(payload).startswith("["), of_year(F.from_json(payload, _RECORDS), none)))
+
+
+def unnest_indicator(responses: DataFrame) -> DataFrame:
+    """Census cells of indicator responses, one row per record; ``valor`` is read as a whole number."""
+    records = (responses.select("indicator", "region", F.explode(indicator_records(F.col("payload"))).alias("_r"))
+               .select("indicator", "region", F.col("_r.year").alias("ano_referencia"), F.col("_r.record").alias("_rec")))
     valor = F.bround(_member("_rec", "valor").try_cast("decimal(38,6)"), 0).try_cast("long")
     return records.select("indicator", "region",
                           *[_member("_rec", k).alias(k) for k in ("geocod", "dim_3", "dim_3_t", "dim_4", "dim_5")],
@@ -236,25 +238,29 @@ SERIES_ARRAYS = {
 }
 
 
+HOURLY_TYPE = T.StructType([T.StructField("hourly", T.StructType(
+    [T.StructField(k, T.ArrayType(t)) for k, (_, t) in SERIES_ARRAYS.items()]))])
+
+
+def complete_series(doc: Column) -> Column:
+    """Whether a parsed response has all hourly arrays, equally long."""
+    sizes = [F.size(doc["hourly"][k]) for k in SERIES_ARRAYS]
+    complete = sizes[0] >= 0
+    for size in sizes[1:]:
+        complete = complete & (size == sizes[0])
+    return F.coalesce(complete, F.lit(False))
+
+
 def zip_series(responses: DataFrame, place: str = "concelho") -> DataFrame:
     """One row per position of a response's parallel hourly arrays.
 
     A response without ``hourly``, with a missing array or with arrays of
     unequal length gives no rows. NULL readings are kept.
     """
-    hourly_type = T.StructType([T.StructField(k, T.ArrayType(t)) for k, (_, t) in SERIES_ARRAYS.items()])
-    doc = F.from_json("payload", T.StructType([T.StructField("hourly", hourly_type)]))
-    parsed = responses.select(place, doc.alias("_doc"))
-    arrays = [F.col(f"_doc.hourly.{k}") for k in SERIES_ARRAYS]
-    sizes = [F.size(a) for a in arrays]
-    complete = F.lit(True)
-    for a in arrays:
-        complete = complete & a.isNotNull()
-    for s in sizes[1:]:
-        complete = complete & (s == sizes[0])
-    valid = parsed.filter(F.coalesce(complete, F.lit(False)))
-    zipped = valid.select(place, F.explode(F.arrays_zip(*[a.alias(k) for a, k in zip(arrays, SERIES_ARRAYS)]))
-                          .alias("_z"))
+    valid = responses.select(place, F.from_json("payload", HOURLY_TYPE).alias("_doc")).filter(
+        complete_series(F.col("_doc")))
+    arrays = [F.col(f"_doc.hourly.{k}").alias(k) for k in SERIES_ARRAYS]
+    zipped = valid.select(place, F.explode(F.arrays_zip(*arrays)).alias("_z"))
     return zipped.select(
         parse_local_timestamp(F.col("_z.time")).alias("datetime"),
         F.col("_z.temperature_2m").alias("temperatura_c"),
@@ -267,36 +273,48 @@ def zip_series(responses: DataFrame, place: str = "concelho") -> DataFrame:
 
 def series_window(rows: DataFrame, ts: str, start_year: int, end_year: int, today: dt.date) -> DataFrame:
     """Rows from 1 January of ``start_year`` to the history end (see ``history_end``)."""
-    first = dt.datetime(start_year, 1, 1)
-    after_last = dt.datetime.combine(history_end(end_year, today) + dt.timedelta(days=1), dt.time())
-    return rows.filter((F.col(ts) >= F.lit(first).cast("timestamp_ntz"))
-                       & (F.col(ts) < F.lit(after_last).cast("timestamp_ntz")))
+    return rows.filter(F.col(ts).between(*series_bounds(start_year, end_year, today)))
+
+
+def series_bounds(start_year: int, end_year: int, today: dt.date) -> tuple[Column, Column]:
+    """First and last moment of the history window."""
+    first, last = dt.datetime(start_year, 1, 1), dt.datetime.combine(history_end(end_year, today), dt.time.max)
+    return F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")
 
 
 # ---------------------------------------------------------------------------
 # Geography responses.
 # ---------------------------------------------------------------------------
 
-def _code_from(obj: Column) -> Column:
+def code_from(obj: Column) -> Column:
     """``codigoine`` when the member exists, else ``ine`` when it exists, else NULL."""
     return F.when(F.map_contains_key(obj, "codigoine"), F.try_element_at(obj, F.lit("codigoine"))) \
         .when(F.map_contains_key(obj, "ine"), F.try_element_at(obj, F.lit("ine")))
 
 
+def parent_items(payload: Column) -> Column:
+    """Items of a municipality list, as text."""
+    return F.from_json(payload, T.StructType([T.StructField("municipios", T.ArrayType(T.StringType()))]))["municipios"]
+
+
+def parent_name(item: Column) -> Column:
+    """Name in a municipality-list item: the item itself, or the ``nome`` of an object."""
+    return F.when(_top_level_keys(item).isNotNull(), F.get_json_object(item, "$.nome")).otherwise(item)
+
+
 def parse_parents(lists: DataFrame) -> DataFrame:
     """Municipalities from municipality-list payloads, in list order.
 
     An item is a name string or an object with ``nome`` and optionally
     ``codigoine`` / ``ine``. Items without a name are skipped.
     """
-    items = F.from_json("payload", T.StructType([T.StructField("municipios", T.ArrayType(T.StringType()))]))
-    exploded = lists.select(F.posexplode(items["municipios"]).alias("pos", "_item"))
+    exploded = lists.select(F.posexplode(parent_items(F.col("payload"))).alias("pos", "_item"))
     is_object = _top_level_keys(F.col("_item")).isNotNull()
-    obj = F.from_json("_item", _STRING_MAP)
+    obj = F.from_json("_item", STRING_MAP)
     named = exploded.select(
         "pos",
-        F.when(is_object, F.try_element_at(obj, F.lit("nome"))).otherwise(F.col("_item")).alias("name"),
-        F.when(is_object, _code_from(obj)).alias("code"))
+        parent_name(F.col("_item")).alias("name"),
+        F.when(is_object, code_from(obj)).alias("code"))
     return named.filter(F.col("name").isNotNull() & (F.col("name") != ""))
 
 
@@ -307,7 +325,7 @@ def backfill_code(parents: DataFrame, details: DataFrame, placeholder: str = "N/
     (or missing) request gives the placeholder; a non-200 status leaves the code.
     """
     d = details.select(F.col("request_key").alias("_name"), F.col("status").alias("_status"),
-                       F.from_json("payload", _STRING_MAP).alias("_detail"))
+                       F.from_json("payload", STRING_MAP).alias("_detail"))
     joined = parents.join(d, parents["name"] == d["_name"], "left")
     needs = F.col("code").isNull() | (F.col("code") == "")
     detail = F.col("_detail")
@@ -321,6 +339,15 @@ def backfill_code(parents: DataFrame, details: DataFrame, placeholder: str = "N/
     return joined.select("pos", "name", filled.alias("code"))
 
 
+def child_items(payload: Column) -> Column:
+    """Names in a parish list: a bare list, or one under ``freguesias``, else ``results``."""
+    names = T.ArrayType(T.StringType())
+    obj = F.from_json(payload, STRING_MAP)
+    key = F.when(F.map_contains_key(obj, "freguesias"), "freguesias").otherwise("results")
+    return (F.when(F.trim(payload).startswith("["), F.from_json(payload, names))
+            .otherwise(F.from_json(F.try_element_at(obj, key), names)))
+
+
 def expand_children(parents: DataFrame, children: DataFrame, district: str = "LISBOA",
                     placeholder: str = "N/A") -> DataFrame:
     """One row per parish of each municipality.
@@ -332,13 +359,7 @@ def expand_children(parents: DataFrame, children: DataFrame, district: str = "LI
     c = children.select(F.col("request_key").alias("_name"), F.col("status").alias("_status"),
                         F.col("payload").alias("_payload"))
     joined = parents.join(c, parents["name"] == c["_name"], "inner").filter(F.col("_status").isNotNull())
-    bare = F.from_json("_payload", T.ArrayType(T.StringType()))
-    obj = F.from_json("_payload", _STRING_MAP)
-    under = F.when(F.map_contains_key(obj, "freguesias"),
-                   F.from_json(F.try_element_at(obj, F.lit("freguesias")), T.ArrayType(T.StringType()))) \
-        .otherwise(F.from_json(F.try_element_at(obj, F.lit("results")), T.ArrayType(T.StringType())))
-    is_list = F.coalesce(F.trim(F.col("_payload")).startswith("["), F.lit(False))
-    listed = F.when(F.col("_status") != 200, F.lit(None)).when(is_list, bare).otherwise(under)
+    listed = F.when(F.col("_status") == 200, child_items(F.col("_payload")))
     with_list = joined.select("pos", "name", "code", listed.alias("_list"))
     rows = with_list.select("pos", "name", "code", F.posexplode_outer(
         F.when(F.size(F.col("_list")) > 0, F.col("_list"))).alias("child_pos", "child"))
@@ -386,10 +407,19 @@ def pick_resource(catalog: DataFrame, key: str = "request_key") -> DataFrame:
 _HITS_TYPE = T.ArrayType(T.StructType([T.StructField("lat", T.StringType()), T.StructField("lon", T.StringType())]))
 
 
+def hit_coordinates(payload: Column) -> tuple[Column, Column]:
+    """Latitude and longitude of the first hit of a geocoder response."""
+    first = F.get(F.from_json(payload, _HITS_TYPE), 0)
+    return first["lat"].try_cast("double"), first["lon"].try_cast("double")
+
+
+def usable_place(lat: Column, lon: Column) -> Column:
+    """Whether both coordinates are there and neither is zero."""
+    return F.coalesce((lat != 0) & (lon != 0), F.lit(False))
+
+
 def first_coordinates(responses: DataFrame, key: str = "request_key") -> DataFrame:
     """Per place: the first hit's coordinates as numbers; no row without a usable first hit."""
-    first = F.get(F.from_json("payload", _HITS_TYPE), 0)
-    lat, lon = first["lat"].try_cast("double"), first["lon"].try_cast("double")
+    lat, lon = hit_coordinates(F.col("payload"))
     rows = responses.select(F.col(key).alias("place"), lat.alias("latitude"), lon.alias("longitude"))
-    return rows.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-                       & (F.col("latitude") != 0) & (F.col("longitude") != 0))
+    return rows.filter(usable_place(F.col("latitude"), F.col("longitude")))

@@ -18,6 +18,7 @@ RAW_TABLES = (
     "weather_hourly",
     "recycling_points",
     "collection_circuits",
+    "container_installations",
     "map_elements",
     "feature_pages",
     "api_responses",

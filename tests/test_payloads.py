@@ -154,7 +154,8 @@ def test_first_coordinates(spark):
 
 def test_bronze_jobs_run_on_tables(spark, sf001, odd_dir):
     for folder in (sf001, odd_dir):
-        assert bronze.bronze_points_from_pages(spark, folder).count() >= 0
+        usable = layer_completeness(spark.read.parquet(f"{folder}/feature_pages.parquet")).filter("layer = 0")
+        assert bronze.bronze_points_from_pages(spark, folder).count() == sum(r.features for r in usable.collect())
         assert bronze.bronze_census_indicator(spark, folder).count() > 0
         assert bronze.bronze_weather_series(spark, folder).count() > 0
         assert bronze.bronze_geography(spark, folder).count() > 0
