@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from citypanel.llm.neighbours import nearest
 from citypanel.llm.packing import document_ids, packed, token_pieces
-from citypanel.llm.passages import repeated_passages
+from citypanel.llm.passages import common_passages, repeated_passages
 from citypanel.llm.shingle_join import similar_documents
 from citypanel.llm.token_files import token_documents
 from citypanel.llm.tool_calls import linked_calls
@@ -59,6 +59,20 @@ def test_repeated_passages(spark):
     assert (got[2, 0].start, got[2, 0].end, got[2, 0].other_start, got[2, 0].similarity) == (80, 140, 80, 1.0)
 
 
+def test_common_passages_despite_earlier_phrases():
+    rng = random.Random(16)
+    for gap in range(20, 71, 5):
+        passage, other = (np.array([rng.getrandbits(62) for _ in range(n)]) for n in (56, 300))
+        phrase = passage[20:30]
+        there = np.concatenate([other[:40], phrase, other[40 : 40 + gap], passage, other[200:230]])
+        here = np.concatenate([other[230:260], passage, other[260:300]])
+        at = 50 + gap
+        assert common_passages(here, there) == [(30, 86, at, at + 56, 1.0)]
+        twice = np.concatenate([passage[:30], other[:60], there])
+        assert common_passages(here, twice) == [(30, 86, at + 90, at + 146, 1.0)]
+    assert common_passages(here, there[:0]) == common_passages(here[:0], there) == []
+
+
 def test_packing_round_trip(spark):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rng = random.Random(7)
