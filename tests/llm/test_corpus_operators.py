@@ -59,6 +59,18 @@ def test_repeated_passages(spark):
     assert (got[2, 0].start, got[2, 0].end, got[2, 0].other_start, got[2, 0].similarity) == (80, 140, 80, 1.0)
 
 
+def test_passages_whose_pieces_stand_in_earlier_documents(spark):
+    rng = random.Random(26)
+    docs, want = [], set()
+    for i in range(0, 120, 4):
+        passage = _words(rng, 50 + i % 3)
+        for k, part in enumerate([passage[:45], passage[5:], passage, passage]):
+            docs.append((i + k, " ".join(_words(rng, 30) + part[: 49 if k < 2 else None] + _words(rng, 30))))
+        want.add((i + 3, i + 2))
+    got = {(r.doc_id, r.other_id) for r in repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert want <= got
+
+
 def test_common_passages_despite_earlier_phrases():
     rng = random.Random(16)
     for gap in range(20, 71, 5):
