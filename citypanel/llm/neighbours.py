@@ -2,8 +2,8 @@
 
 ``neighbour_graph`` runs NN-descent: neighbours of a neighbour are likely neighbours, so every round
 brings together, per node, the vectors linked to it, compares them with each other and keeps what is
-nearer than the neighbours known so far. It starts from blocks of vectors that point into
-about the same direction. ``nearest`` then searches the graph greedily, all queries at once: each step
+nearer than the neighbours known so far, until hardly any link changes. It starts from blocks of
+vectors that point into about the same direction. ``nearest`` then searches the graph greedily, all queries at once: each step
 looks at the links of the nearest nodes found so far, until none of them is new.
 
 Equal vectors are one node, so that a vector that is repeated very often costs no more than another.
@@ -26,8 +26,8 @@ LINKS = 20
 #: Random rotations for the first links, and how many vectors next to each other in their order are compared.
 ROTATIONS = 16
 BLOCK = 2048
-#: Rounds of comparing neighbours of neighbours.
-ROUNDS = 2
+#: Neighbours of neighbours are compared until a round changes no more than this share of the links.
+SETTLED = 0.01
 #: So many of the nearest nodes found are followed in a search.
 BEAM = 96
 
@@ -104,14 +104,19 @@ def _links(sources: np.ndarray, targets: np.ndarray, distances: np.ndarray, most
 def _both_ways(links: DataFrame) -> DataFrame:
     """Links and their reverses, the nearest ``2 * LINKS`` of every node."""
     reverse = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "distance")
-    both = links.unionByName(reverse).groupBy("src", "dst").agg(F.min("distance").alias("distance"))
+    both = (links.select("src", "dst", "distance").unionByName(reverse).groupBy("src", "dst")
+            .agg(F.min("distance").alias("distance")))
     return _nearest_rows(both, "src", ["distance", "dst"], 2 * LINKS)
 
 
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
-    """Links ``(src, dst, distance)`` from every node to ``LINKS`` near ones; ``nodes`` has ``node, vector``."""
+    """Links ``(src, dst, distance)`` from every node to ``LINKS`` near ones; ``nodes`` has ``node, vector``.
+
+    ``fresh`` marks the links that the last round found. Every round only brings links nearer, so the
+    rounds come to an end.
+    """
     def nearest_links(found: DataFrame) -> DataFrame:
-        once = found.groupBy("src", "dst").agg(F.min("distance").alias("distance"))
+        once = found.groupBy("src", "dst").agg(F.min("distance").alias("distance"), F.min("fresh").alias("fresh"))
         return stored(_nearest_rows(once, "src", ["distance", "dst"], LINKS), "links")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,14 +126,16 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
                 data = np.array([n["vector"] for n in near], dtype=float)
                 yield _links(ids, ids, _distances(data, data), LINKS, np.array([n["farthest"] for n in near]))
 
-    links = nearest_links(_first_links(nodes))
-    for _ in range(ROUNDS):
+    links = nearest_links(_first_links(nodes).withColumn("fresh", F.lit(True)))
+    changed = total = links.count()
+    while changed > SETTLED * total:
         known = links.groupBy("src").agg(F.max("distance").alias("farthest"))
         described = nodes.join(known, nodes["node"] == known["src"]).select(F.col("node").alias("dst"), "vector", "farthest")
         around = (_both_ways(links).join(described, "dst").groupBy("src")
                   .agg(F.collect_list(F.struct("dst", "vector", "farthest")).alias("near")))
         nearer = around.select("near").mapInPandas(compare, "src bigint, dst bigint, distance double")
-        links = nearest_links(links.unionByName(nearer))
+        links = nearest_links(links.withColumn("fresh", F.lit(False)).unionByName(nearer.withColumn("fresh", F.lit(True))))
+        changed = links.filter("fresh").count()
     return links
 
 

@@ -8,6 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from citypanel.llm import neighbours
 from citypanel.llm.neighbours import nearest
 from citypanel.llm.packing import document_ids, packed, token_pieces
 from citypanel.llm.passages import common_passages, repeated_passages
@@ -159,3 +160,16 @@ def test_nearest_neighbours(spark):
     assert len(got) == 16 and hits >= 0.95 * 160
     assert got[50] == list(range(51, 61))
     assert nearest(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_neighbour_graph_recovers_from_poor_first_links(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "ROTATIONS", 3)
+    monkeypatch.setattr(neighbours, "BLOCK", 25)
+    data = np.random.default_rng(18).normal(size=(3000, 12))
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "node long, vector array<double>")
+    links = {(r.src, r.dst) for r in neighbours.neighbour_graph(nodes).collect()}
+    squares = (data * data).sum(1)
+    distances = squares[:, None] + squares[None, :] - 2 * data @ data.T
+    np.fill_diagonal(distances, np.inf)
+    near = np.argsort(distances, axis=1)[:, :10]
+    assert sum((i, int(j)) in links for i, row in enumerate(near) for j in row) >= 0.95 * near.size
