@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citypanel.llm.collocations import collocations
 from citypanel.llm.decontamination import benchmark_matches
+from citypanel.llm.language_model import text_likelihoods
 from citypanel.llm.neighbours import nearest
 from citypanel.llm.packing import packed, token_pieces
 from citypanel.llm.passages import repeated_passages
@@ -92,3 +94,14 @@ def repeated_document_passages(spark: SparkSession, source_dir: str) -> DataFram
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one, by graph search over all."""
     return nearest(read_raw(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of every document under a language model; the fifth of ids held out never trains it."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return text_likelihoods(read_raw(spark, source_dir, "documents"), held_out)
+
+
+def document_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language in all documents."""
+    return collocations(read_raw(spark, source_dir, "documents"))
