@@ -15,11 +15,11 @@ text are joined with the table of all counts.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -36,28 +36,26 @@ CLASSES = 16_384
 COMMON_WORDS = 262_144
 PASSES = 5
 SEGMENT = 256
-#: Texts whose forward recursion runs side by side.
-TOGETHER = 512
+#: Texts or segments whose recursions run side by side.
+TOGETHER = 1024
 #: Uses that every state is given beforehand, spread over the symbols by their frequency.
 PRIOR = 2_000.0
 #: Stands for the end of a text; no word holds white space.
-END = "\n"
+END = b"\n"
 
-_WORDS = re.compile(r"[^ \t-\r]+")
 
+def tokens(text: str | None) -> list[bytes]:
+    """The words of a text as UTF-8 with A-Z in lower case, then ``END``. Only ASCII white space parts words."""
+    return [*(text or "").encode("utf-8", "replace").lower().split(), END]
 
-def tokens(text: str | None) -> list[str]:
-    """The words of a text with A-Z in lower case, then ``END``."""
-    return [*_WORDS.findall((text or "").encode("utf-8", "replace").lower().decode("utf-8")), END]
 
-
-def word_class(word: str) -> int:
-    """The class of a word without a symbol of its own, by its first two and last three letters."""
-    return zlib.crc32((word[:2] + word[-3:]).encode()) % CLASSES
+def word_class(word: bytes) -> int:
+    """The class of a word without a symbol of its own, by its first two and last three bytes."""
+    return zlib.crc32(word[:2] + word[-3:]) % CLASSES
 
 
 def _class_column(word: str) -> Column:
-    return (F.crc32(F.concat(F.substring(word, 1, 2), F.right(F.col(word), F.lit(3)))) % CLASSES).cast("int")
+    return (F.crc32(F.concat(F.substring(word, 1, 2), F.substring(word, -3, 3))) % CLASSES).cast("int")
 
 
 @dataclass(frozen=True)
@@ -97,23 +95,24 @@ class States:
     def expected_uses(self, segments: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Expected first states, moves, and uses of each symbol by each state, over segments, longest first."""
         sizes = np.array([len(s) for s in segments])
+        start, forth = self.start.astype(np.float32), self.moves.astype(np.float32)
         symbols, active = np.zeros((sizes[0], len(sizes)), dtype=np.int32), _running(sizes)
         for column, segment in enumerate(segments):
             symbols[: len(segment), column] = segment
-        emitted = self.emits[symbols]
-        alpha, scales = np.zeros(emitted.shape), np.ones(symbols.shape)
+        emitted = self.emits.astype(np.float32)[symbols]
+        alpha, scales = np.zeros_like(emitted), np.ones(symbols.shape, dtype=np.float32)
         for place, running in enumerate(active):
-            before = self.start if place == 0 else alpha[place - 1, :running] @ self.moves
+            before = start if place == 0 else alpha[place - 1, :running] @ forth
             now = before * emitted[place, :running]
             scales[place, :running] = now.sum(1)
             alpha[place, :running] = now / scales[place, :running, None]
-        beta, moves = np.ones(alpha.shape[1:]), np.zeros(self.moves.shape)
+        beta, moves = np.ones_like(alpha[0]), np.zeros(self.moves.shape)
         for place in range(len(active) - 1, 0, -1):
             running = active[place]
             ahead = emitted[place, :running] * beta[:running] / scales[place, :running, None]
             moves += alpha[place - 1, :running].T @ ahead
             alpha[place, :running] *= beta[:running]
-            beta[:running] = ahead @ self.moves.T
+            beta[:running] = ahead @ forth.T
         alpha[0] *= beta
         filled = np.arange(len(active))[:, None] < sizes
         used, weights = symbols[filled], alpha[filled]
@@ -133,7 +132,7 @@ class Vocabulary:
     ``class_tokens`` and ``class_words`` sum up the words without a symbol of their own.
     """
 
-    words: list[str]
+    words: list[bytes]
     counts: np.ndarray
     tokens: int
     distinct: int
@@ -144,7 +143,7 @@ class Vocabulary:
         """Log10 probability of words by their training counts alone."""
         return np.log10((count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
 
-    def tables(self) -> tuple[dict[str, int], np.ndarray, np.ndarray, np.ndarray]:
+    def tables(self) -> tuple[dict[bytes, int], np.ndarray, np.ndarray, np.ndarray]:
         """Place of each common word and, by place: its symbol, its base score, and its score within its class."""
         own = np.arange(len(self.words)) < SYMBOLS
         classes = np.array([0 if has else word_class(w) for w, has in zip(self.words, own)], dtype=np.int64)
@@ -186,27 +185,30 @@ def _encoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         places, symbols, base, within = vocabulary.tables()
+        symbols, base, within = (np.append(table, 0) for table in (symbols, base, within))
         row_id = TaskContext.get().partitionId() << 40
         for part in sliced(batches):
-            out: dict[str, list] = {name: [] for name in ("symbols", "known", "base", "within", "rare", "uses")}
-            for text in part["text"]:
-                words = tokens(text)
-                at = np.fromiter((places.get(w, -1) for w in words), dtype=np.int64, count=len(words))
-                common, new = at[at >= 0], np.flatnonzero(at < 0)
-                sequence = np.zeros(len(words), dtype=np.int32)
-                sequence[at >= 0] = symbols[common]
-                sequence[new] = [SYMBOLS + word_class(words[i]) for i in new]
-                rare = Counter(words[i] for i in new)
-                for name, value in zip(out, (sequence.tobytes(), len(common), base[common].sum(), within[common].sum(),
-                                             list(rare), list(rare.values()))):
-                    out[name].append(value)
-            ids = np.arange(row_id, row_id + len(part))
+            texts = [tokens(text) for text in part["text"]]
+            words = [word for text in texts for word in text]
+            ends = np.cumsum([len(text) for text in texts])
+            starts = ends - [len(text) for text in texts]
+            at = np.fromiter(map(places.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+            new = np.flatnonzero(at < 0)
+            sequence = symbols[at].astype(np.int32)
+            sequence[new] = [SYMBOLS + word_class(words[i]) for i in new]
+            bounds = np.searchsorted(new, [starts, ends]).T
+            rare = [Counter(words[i] for i in new[low:high]) for low, high in bounds]
+            yield pd.DataFrame({
+                "row_id": np.arange(row_id, row_id + len(part)), "doc_id": part["doc_id"], "held_out": part["held_out"],
+                "symbols": [sequence[start:end].tobytes() for start, end in zip(starts, ends)],
+                "known": np.add.reduceat(at >= 0, starts, dtype=np.int64), "base": np.add.reduceat(base[at], starts),
+                "within": np.add.reduceat(within[at], starts), "rare": [list(r) for r in rare],
+                "uses": [list(r.values()) for r in rare]})
             row_id += len(part)
-            yield pd.DataFrame({"row_id": ids, "doc_id": part["doc_id"], "held_out": part["held_out"], **out})
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInPandas(encode, f"row_id bigint, doc_id {kind}, held_out boolean, symbols binary, known bigint, "
-                                    "base double, within double, rare array<string>, uses array<bigint>")
+                                    "base double, within double, rare array<binary>, uses array<bigint>")
 
 
 def _sequence(symbols: bytes) -> np.ndarray:
@@ -223,7 +225,7 @@ def fitted_states(texts: DataFrame, frequency: np.ndarray, passes: int = PASSES,
         def count(batches: Iterator[pd.DataFrame], model: States = model) -> Iterator[pd.DataFrame]:
             # Rows of the sums: one per symbol, then one per state for its moves, then one for the first states.
             sums = np.zeros((size + states + 1, states))
-            for part in sliced(batches):
+            for part in sliced(batches, 2_000):
                 sequences = [_sequence(s) for s in part["symbols"]]
                 segments = sorted((s[i : i + SEGMENT] for s in sequences for i in range(0, len(s), SEGMENT)),
                                   key=len, reverse=True)
@@ -258,7 +260,7 @@ def text_likelihoods(documents: DataFrame, held_out: Column, doc_id: str = "doc_
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                             F.col(text).alias("text"))
     counts = stored(word_counts(rows.filter(~F.col("held_out")).select("text"),
-                                lambda part: (Counter(tokens(t)) for t in part["text"])), "word-counts")
+                                lambda part: map(tokens, part["text"]), "binary"), "word-counts")
     vocabulary = _vocabulary(counts)
     encoded = stored(_encoded(rows, vocabulary), "encoded")
     model = fitted_states(encoded.filter(~F.col("held_out")), vocabulary.frequency(), passes)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,8 +22,12 @@ def sliced(batches: Iterator[pd.DataFrame], rows: int = SLICE_ROWS) -> Iterator[
             yield batch.iloc[start : start + rows].reset_index(drop=True)
 
 
-def word_counts(rows: DataFrame, words: Callable[[pd.DataFrame], Iterator[Counter]]) -> DataFrame:
-    """``word, n``: the sums of the counters that ``words`` gives for a slice of ``rows``."""
+def word_counts(rows: DataFrame, words: Callable[[pd.DataFrame], Iterable], kind: str = "string") -> DataFrame:
+    """``word, n``: all words of ``rows``, counted.
+
+    ``words`` gives, for a slice of ``rows``, the words of each row as a list or as a counter. They are of
+    type ``kind``.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: Counter = Counter()
@@ -36,4 +40,4 @@ def word_counts(rows: DataFrame, words: Callable[[pd.DataFrame], Iterator[Counte
         if held:
             yield pd.DataFrame({"word": list(held), "n": list(held.values())})
 
-    return rows.mapInPandas(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return rows.mapInPandas(count, f"word {kind}, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
