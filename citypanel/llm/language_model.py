@@ -162,15 +162,15 @@ class Vocabulary:
 def _vocabulary(counts: DataFrame) -> Vocabulary:
     """Reads the bounded part of the word counts: common words, totals, and sums per class."""
     by_count = (counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(COMMON_WORDS)
-                .toPandas().sort_values("n", ascending=False))
+                .toArrow().to_pandas().sort_values("n", ascending=False))
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # All words that occur as often as the least count that at most COMMON_WORDS words reach.
     reached = by_count["n"][by_count["words"].cumsum() <= COMMON_WORDS]
-    common = counts.filter(F.col("n") >= (int(reached.min()) if len(reached) else 2**62)).toPandas()
+    common = counts.filter(F.col("n") >= (int(reached.min()) if len(reached) else 2**62)).toArrow().to_pandas()
     common = common.sort_values(["n", "word"], ascending=[False, True], kind="stable")
     class_tokens, class_words = np.zeros(CLASSES), np.zeros(CLASSES)
     classes = counts.groupBy(_class_column("word").alias("class")).agg(
-        F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
+        F.sum("n").alias("n"), F.count("*").alias("words")).toArrow().to_pandas()
     class_tokens[classes["class"].to_numpy(dtype=int)] = classes["n"]
     class_words[classes["class"].to_numpy(dtype=int)] = classes["words"]
     own = np.array([word_class(w) for w in common["word"][:SYMBOLS]], dtype=int)
@@ -238,7 +238,7 @@ def fitted_states(texts: DataFrame, frequency: np.ndarray, passes: int = PASSES,
             yield pd.DataFrame(sums[used], columns=names).assign(symbol=used)
 
         rows = texts.select("symbols").mapInPandas(count, ", ".join(f"{n} double" for n in names) + ", symbol bigint")
-        found = rows.groupBy("symbol").agg(*(F.sum(n).alias(n) for n in names)).toPandas()
+        found = rows.groupBy("symbol").agg(*(F.sum(n).alias(n) for n in names)).toArrow().to_pandas()
         sums = np.zeros((size + states + 1, states))
         sums[found["symbol"].to_numpy(dtype=int)] = found[names]
         emits = sums[:size] + PRIOR * frequency[:, None]

@@ -81,15 +81,16 @@ def test_collocations_equal_plain_counts(spark, monkeypatch, held):
 
 
 def test_containers_burst_without_losing_counts():
-    rng = random.Random(3)
-    names = [str(i) for i in range(9)]
+    rng = np.random.default_rng(3)
     trie, want = phrases.PhraseTrie(burst=4), Counter()
     for _ in range(20):
-        firsts, rests = zip(*((rng.randrange(1, 4), rng.randrange(1, 9) << 32 | rng.randrange(1, 9)) for _ in range(50)))
-        trie.add(list(firsts), list(rests))
-        want.update(zip(firsts, rests))
-    got = Counter({(int(f), int(r)): int(n) for run in trie.spill(names, 10) for f, r, n in zip(*run)})
-    assert got == want and trie.held == 0
+        added = rng.integers(1, 9, 500) | rng.integers(0, 3, 500) << 21 | rng.integers(0, 2, 500) << 42
+        trie.add(added)
+        want.update(added.tolist())
+    assert trie.held == len(want)
+    runs = list(trie.spill())
+    assert all((np.diff(run) > 0).all() for run, _ in runs) and trie.held == 0
+    assert Counter({int(p): int(n) for run in runs for p, n in zip(*run)}) == want
 
 
 def test_forward_recursion_equals_the_sum_over_all_paths():
