@@ -6,8 +6,9 @@ hit fixes where the whole item would lie, and Myers' bit-parallel algorithm meas
 distance to the best-fitting stretch there.
 
 Texts and items are compared in lower case with white space reduced to single blanks. The budget is
-one edit per ``CHARS_PER_EDIT`` characters of an item. Items that are null, empty or shorter than
-``MIN_CHARS`` then are too short to tell a leak from ordinary wording, and match nothing.
+one edit per ``CHARS_PER_EDIT`` characters of an item. Items shorter than ``MIN_CHARS`` must occur word for
+word. Of these, items of fewer than ``MIN_WORDS`` words, null and empty ones are too short to tell a leak
+from ordinary wording, and match nothing.
 """
 
 from __future__ import annotations
@@ -19,8 +20,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citypanel.llm.storage import map_slices
+
 CHARS_PER_EDIT = 20
 MIN_CHARS = 40
+MIN_WORDS = 4
 #: Characters of items whose pieces one pass over the documents looks for; more items take more passes.
 BLOCK_CHARS = 8_000_000
 
@@ -73,7 +77,7 @@ def _matcher(items: list[tuple]):
     import ahocorasick
 
     texts = [text for _, text in items]
-    budgets = [len(text) // CHARS_PER_EDIT for text in texts]
+    budgets = [len(text) // CHARS_PER_EDIT if len(text) >= MIN_CHARS else 0 for text in texts]
     found: dict[str, list[tuple[int, int]]] = {}
     for number, text in enumerate(texts):
         for start, piece in pieces(text, budgets[number]):
@@ -93,6 +97,11 @@ def _matcher(items: list[tuple]):
                 start = last - width + 1 - offset
                 if best.get(number, 1) == 0 or (number, start) in looked:
                     continue
+                if len(item) < MIN_CHARS:
+                    # The item is its only piece, so it stands here; it must not begin or end within a word.
+                    if not (text[max(start - 1, 0) : start].isalnum() or text[last + 1 : last + 2].isalnum()):
+                        best[number] = 0
+                    continue
                 if text.startswith(item, max(start, 0)):
                     best[number] = 0
                     continue
@@ -125,9 +134,10 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, doc_id: str =
     found = []
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        kept = [(r.item_id, t) for r in part if len(t := normalized(r.text)) >= MIN_CHARS]
+        kept = [(r.item_id, t) for r in part
+                if len(t := normalized(r.text)) >= MIN_CHARS or t.count(" ") >= MIN_WORDS - 1]
         if kept:
-            found.append(rows.mapInPandas(_searcher(spark.sparkContext.broadcast(kept)), result_type))
+            found.append(map_slices(rows, _searcher(spark.sparkContext.broadcast(kept)), result_type))
     if not found:
         return spark.createDataFrame([], result_type)
     result = found[0]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from citypanel.llm.storage import stored
+from citypanel.llm.storage import map_slices, stored
 
 #: How a byte-level vocabulary splits a text before merging.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -77,7 +77,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int, doc_id: s
                                + ((part.astype(np.int32),) if keep_ids else ()))
             yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids)
 
-    return rows.mapInPandas(cut, columns)
+    return map_slices(rows, cut, columns)
 
 
 def _priced(values: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -218,7 +218,7 @@ def packed(pieces: DataFrame, capacity: int, length: str = "length") -> DataFram
             seen += np.bincount(sizes, minlength=capacity + 1)
             yield batch.assign(_part=part, _slot=slots)
 
-    numbered = stored(pieces.select(kept).mapInPandas(number, schema), "pieces")
+    numbered = stored(map_slices(pieces.select(kept), number, schema), "pieces")
     counts = numbered.groupBy(F.col("_part").alias("_p"), F.col(length).alias("_l")).agg(F.count("*").alias("_n"))
     before = Window.partitionBy("_l").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)))

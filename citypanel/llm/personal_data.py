@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from citypanel.llm.storage import per_text
+
 KINDS = ("email", "ip", "card", "phone", "account", "login")
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int>>"
 
@@ -151,8 +153,4 @@ def personal_data(text: Column) -> Column:
 def redacted(text: Column) -> Column:
     """Column with a text column's personal data replaced by placeholders (see ``redact``)."""
 
-    @F.pandas_udf("string")
-    def clean(texts: pd.Series) -> pd.Series:
-        return texts.map(redact)
-
-    return clean(text)
+    return per_text(redact, "string", text)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citypanel.llm.shingles import shingle_sequence
-from citypanel.llm.storage import id_list, stored
+from citypanel.llm.storage import map_slices, stored
 from citypanel.operators.components import connected_components
 
 #: One more shared shingle is asked for per so many shingles of a set.
@@ -49,7 +49,7 @@ def _sketches(rows: DataFrame, width: int, percent: int) -> DataFrame:
                 "prefix": [s[: len(s) - -(-len(s) * percent // 100) + 1 + len(s) // SHINGLES_PER_MATCH] for s in sets]})
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInPandas(sketch, f"doc_id {kind}, n_shingles bigint, set_id bigint, prefix array<bigint>")
+    return map_slices(rows, sketch, f"doc_id {kind}, n_shingles bigint, set_id bigint, prefix array<bigint>")
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -65,7 +65,7 @@ def _sets(rows: DataFrame, width: int) -> DataFrame:
             sets = [np.unique(shingle_sequence(text, width)) for text in batch["text"]]
             yield pd.DataFrame({"set_id": [_set_id(s) for s in sets], "shingles": sets})
 
-    return rows.select("text").mapInPandas(shingle, "set_id bigint, shingles array<bigint>")
+    return map_slices(rows.select("text"), shingle, "set_id bigint, shingles array<bigint>")
 
 
 def _frequent(shingles: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str =
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     sketches = stored(_sketches(rows, width, percent), "sketches")
     candidates = stored(_candidates(sketches, percent), "candidates")
-    ids = id_list(candidates.select("doc_id").distinct())
+    ids = candidates.select("doc_id").distinct()
     sets = _sets(rows.join(ids, "doc_id", "left_semi"), width).join(candidates.select("set_id"), "set_id", "left_semi")
     sets = stored(sets.dropDuplicates(["set_id"]), "sets")
     prefixes = stored(_prefixes(sets, percent), "prefixes")

@@ -1,11 +1,16 @@
-"""Intermediate tables that survive lost executors."""
+"""Intermediate tables that survive lost executors, and Python steps in bounded memory."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from citypanel.session import checkpoint_dir
 
@@ -22,10 +27,34 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-#: Id lists of up to so many rows (8 bytes each) are sent to all executors; longer ones are shuffled.
-BROADCAST_IDS = 1_000_000
+#: Rows that a Python function gets at a time.
+SLICE_ROWS = 500
 
 
-def id_list(ids: DataFrame) -> DataFrame:
-    """A one-column list of distinct ids for a semi or anti join, broadcast if a count finds it short."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+def map_slices(rows: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+               schema: str | StructType) -> DataFrame:
+    """``rows.mapInPandas(function, schema)``, but on slices of ``SLICE_ROWS`` rows.
+
+    Only one slice's texts are Python objects at a time, so a worker stays small whatever the session's batch
+    size. Whole numbers with nulls among them stay exact.
+    """
+    kinds = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (batch.slice(start, SLICE_ROWS).to_pandas(integer_object_nulls=True)
+                  for batch in batches for start in range(0, batch.num_rows, SLICE_ROWS))
+        for found in function(slices):
+            yield pa.RecordBatch.from_pandas(found, schema=kinds, preserve_index=False)
+
+    return rows.mapInArrow(work, schema)
+
+
+def per_text(function: Callable[[str | None], object], kind: str, text: Column) -> Column:
+    """A column with ``function`` of every text, which is a Python object only while it is worked on."""
+    arrow_kind = to_arrow_schema(StructType.fromDDL(f"found {kind}")).field("found").type
+
+    @F.arrow_udf(kind)
+    def find(texts: pa.Array) -> pa.Array:
+        return pa.array((function(value.as_py()) for value in texts), type=arrow_kind)
+
+    return find(text)

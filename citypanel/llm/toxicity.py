@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citypanel.llm.storage import stored
+from citypanel.llm.storage import map_slices, per_text, stored
 
 #: About so many labelled rows are used to fit the classifier.
 MAX_LABELLED = 20_000
@@ -109,7 +109,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id"
 
     Without labelled rows of both classes every text gets the smoothed share of toxic labels.
     """
-    sample = stored(labelled_sample(documents, labels, doc_id, text, label, limit).coalesce(SAMPLE_TASKS), "labelled")
+    sample = stored(labelled_sample(documents, labels, doc_id, text, label, limit).repartition(SAMPLE_TASKS), "labelled")
     width = 1 << BUCKET_BITS
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,7 +120,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id"
                 rows[int(toxic > 0)] += 1
         yield pd.DataFrame({"clean": [rows[0]], "toxic": [rows[1]], "held": [held.tobytes()]})
 
-    counts = sample.mapInPandas(count, "clean bigint, toxic bigint, held binary").toPandas()
+    counts = map_slices(sample, count, "clean bigint, toxic bigint, held binary").toPandas()
     held = sum((np.frombuffer(h, dtype=np.int32).reshape(2, width).astype(float) for h in counts["held"]),
                np.zeros((2, width)))
     clean, toxic = int(counts["clean"].sum()), int(counts["toxic"].sum())
@@ -142,7 +142,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id"
             yield pd.DataFrame({"label": (batch["label"] > 0).astype(int),
                                 "features": [f[f >= 0].tobytes() for f in found]})
 
-    data = sample.mapInPandas(features, "label int, features binary").toPandas()
+    data = map_slices(sample, features, "label int, features binary").toPandas()
     found = [np.frombuffer(f, dtype=np.int32) for f in data["features"]]
     rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
     columns = np.concatenate(found)
@@ -156,8 +156,4 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id"
 def toxicity(text: Column, classifier: Classifier) -> Column:
     """Column with the toxicity of a text column, from 0 to 1; null texts score as empty ones."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(classifier.score).astype(float)
-
-    return score(F.coalesce(text, F.lit("")))
+    return per_text(classifier.score, "double", F.coalesce(text, F.lit("")))

@@ -17,7 +17,7 @@ from citypanel.llm.packing import packed, token_pieces
 from citypanel.llm.personal_data import redacted
 from citypanel.llm.queries import SEQUENCE_TOKENS, byte_vocabulary_path
 from citypanel.llm.shingle_join import similar_documents
-from citypanel.llm.storage import id_list, stored
+from citypanel.llm.storage import stored
 from citypanel.llm.toxicity import fit_toxicity, toxicity
 from citypanel.sources.tables import read_raw
 
@@ -51,7 +51,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    dropped = id_list(stored(ids.distinct(), "dropped"))
+    dropped = stored(ids.distinct(), "dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
