@@ -45,6 +45,7 @@ def map_slices(rows: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Ite
                   for batch in batches for start in range(0, batch.num_rows, SLICE_ROWS))
         for found in function(slices):
             yield pa.RecordBatch.from_pandas(found, schema=kinds, preserve_index=False)
+        pa.default_memory_pool().release_unused()  # idle workers would keep it beside the next stage's
 
     return rows.mapInArrow(work, schema)
 
@@ -55,6 +56,8 @@ def per_text(function: Callable[[str | None], object], kind: str, text: Column)
 
     @F.arrow_udf(kind)
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array((function(value.as_py()) for value in texts), type=arrow_kind)
+        found = pa.array((function(value.as_py()) for value in texts), type=arrow_kind)
+        pa.default_memory_pool().release_unused()
+        return found
 
     return find(text)
