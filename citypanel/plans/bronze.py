@@ -94,17 +94,11 @@ def write_bronze(df: DataFrame, name: str, schema: str, skip_empty: bool = True,
     df = df.checkpoint()
     if skip_empty and df.isEmpty():
         return spark.createDataFrame([], schema)
-    if partition_by:
-        df.write.mode("overwrite").partitionBy(*partition_by).options(
-            header="true", quote='"', escape='"', ignoreLeadingWhiteSpace="false",
-            ignoreTrailingWhiteSpace="false").csv(path)
-        reordered = T.StructType.fromDDL(schema)
-        data_fields = [f for f in reordered.fields if f.name not in partition_by]
-        back = csv_scan(spark, path, T.StructType(data_fields + [f for f in reordered.fields
-                                                                 if f.name in partition_by]), multiline)
-        return back.select(*[F.col(f"`{f.name}`") for f in reordered.fields])
-    csv_sink(df, path)
-    return csv_scan(spark, path, schema, multiline)
+    csv_sink(df, path, partition_by=partition_by)
+    fields = T.StructType.fromDDL(schema).fields
+    # Partition columns are read from the folders' names, after those in the files.
+    stored = [f for f in fields if f.name not in partition_by] + [f for f in fields if f.name in partition_by]
+    return csv_scan(spark, path, T.StructType(stored), multiline).select(*(F.col(f"`{f.name}`") for f in fields))
 
 
 # ---------------------------------------------------------------------------

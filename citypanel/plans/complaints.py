@@ -395,8 +395,8 @@ def incident_weather_at_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return incident_weather_at_hour_df(geo, inc, raw.weather_hourly)
 
 
-def incident_municipality_df(incidents: DataFrame, parishes: DataFrame) -> DataFrame:
-    """Every incident with the code of its municipality, where its parish name and subsection settle it.
+def with_municipality(incidents: DataFrame, parishes: DataFrame) -> DataFrame:
+    """The raw incidents with their ``parish_key`` and the code of their municipality, where name and subsection settle it.
 
     A parish name may occur in several municipalities; a subsection code begins with that of its
     municipality. ``outcome`` is ``matched``, ``ambiguous`` or ``none``. Both lookups have one row per
@@ -406,14 +406,19 @@ def incident_municipality_df(incidents: DataFrame, parishes: DataFrame) -> DataF
         ~F.col("codigoine").eqNullSafe("N/A") & ~parishes["freguesia"].eqNullSafe("N/A")).distinct()
     by_name = areas.groupBy("_name").agg(F.count(F.lit(1)).alias("_areas"), F.max("codigoine").alias("_only"))
     by_code = areas.select(F.col("_name").alias("_name2"), F.col("codigoine").alias("_code"))
-    rows = incidents.select("dt_registo", "tipo", "Subseccao", "Freguesia", normalize_key("Freguesia").alias("_key"))
-    found = (rows.join(by_name, F.col("_key") == F.col("_name"), "left")
-             .join(by_code, (F.col("_key") == F.col("_name2")) & (F.substring("Subseccao", 1, 6) == F.col("_code")), "left"))
+    rows = incidents.withColumn("parish_key", normalize_key("Freguesia"))
+    found = (rows.join(by_name, F.col("parish_key") == F.col("_name"), "left")
+             .join(by_code, (F.col("parish_key") == F.col("_name2")) & (F.substring("Subseccao", 1, 6) == F.col("_code")), "left"))
     candidates = F.when(F.col("Subseccao").isNull(), F.coalesce("_areas", F.lit(0))).otherwise(
         F.col("_code").isNotNull().cast("long"))
     code = F.when(candidates == 1, F.when(F.col("Subseccao").isNull(), F.col("_only")).otherwise(F.col("_code")))
-    return found.select("dt_registo", "tipo", "Subseccao", "Freguesia", code.alias("codigoine"),
-                        F.when(candidates == 0, "none").when(candidates == 1, "matched").otherwise("ambiguous").alias("outcome"))
+    return found.select(*rows.columns, code.alias("codigoine"), F.when(candidates == 0, "none").when(
+        candidates == 1, "matched").otherwise("ambiguous").alias("outcome"))
+
+
+def incident_municipality_df(incidents: DataFrame, parishes: DataFrame) -> DataFrame:
+    """Every incident with the code of its municipality and how it was found (see ``with_municipality``)."""
+    return with_municipality(incidents, parishes).select("dt_registo", "tipo", "Subseccao", "Freguesia", "codigoine", "outcome")
 
 
 def incident_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -421,7 +426,29 @@ def incident_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
     return incident_municipality_df(raw.incidents, raw.parishes)
 
 
+def incident_cases_df(incidents: DataFrame, pause_days: int = 7) -> DataFrame:
+    """Reports of the same kind from the same subsection, grouped into cases.
+
+    A report made more than ``pause_days`` after the one before it starts a new case. Exact copies of a report count
+    once. Reports are summed per day first, so a series has a row per day at most.
+    """
+    days = (incidents.distinct().filter(F.col("tipo").isNotNull() & F.col("Subseccao").isNotNull())
+            .select("Subseccao", normalize_key("tipo").alias("type_key"), F.to_date(parse_local_timestamp("dt_registo")).alias("day"))
+            .filter(F.col("day").isNotNull()).groupBy("Subseccao", "type_key", "day").agg(F.count("*").alias("reports")))
+    series = Window.partitionBy("Subseccao", "type_key").orderBy("day")
+    starts = F.coalesce(F.datediff("day", F.lag("day").over(series)) > pause_days, F.lit(True))
+    numbered = days.withColumn("_starts", starts.cast("int")).withColumn("_case", F.sum("_starts").over(series))
+    return numbered.groupBy("Subseccao", "type_key", "_case").agg(
+        F.min("day").alias("first_date"), F.max("day").alias("last_date"), F.sum("reports").alias("reports")).drop("_case")
+
+
+def incident_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group repeated reports of the same problem, to count problems instead of reports."""
+    return incident_cases_df(RawTables(spark, source_dir).incidents)
+
+
 __all__ = [
+    "incident_cases",
     "incident_municipality",
     "approx_daily_complaint_quantiles", "approx_distinct_subsections", "approx_top_incident_types",
     "capacity_vs_complaints", "complaint_spike_days", "complaints_by_type_month",
@@ -436,13 +463,13 @@ __all__ = [
 # ---------------------------------------------------------------------------
 
 def _ctes() -> str:
-    """The parishes as stored, and the typed facts."""
+    """The parishes and facts as stored."""
     return f"g AS (SELECT * FROM silver_dim_geografia), {_facts()}"
 
 
 def _facts() -> str:
-    from citypanel.plans.silver import SILVER_INCIDENTS_SQL, SILVER_WEATHER_SQL
-    return f"s AS ({SILVER_INCIDENTS_SQL}), met AS ({SILVER_WEATHER_SQL})"
+    from citypanel.plans.silver import SILVER_WEATHER_SQL
+    return f"s AS (SELECT * FROM silver_fact_ocorrencias), met AS ({SILVER_WEATHER_SQL})"
 
 
 def _key(column: str) -> str:

@@ -298,8 +298,8 @@ def parish_capacity_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _sql_parts():
-    from citypanel.plans.silver import SILVER_INCIDENTS_SQL, duckdb_key
-    return SILVER_INCIDENTS_SQL, duckdb_key
+    from citypanel.plans.silver import duckdb_key
+    return "SELECT * FROM silver_fact_ocorrencias", duckdb_key
 
 
 _INC, _key = _sql_parts()

@@ -89,6 +89,46 @@ def weather_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return weather_gap_report_df(RawTables(spark, source_dir).weather_hourly)
 
 
+MEASURES = ("temperatura_c", "chuva_mm", "vento_kmh", "umidade_relativa")
+# The longest gap that is estimated, in hours.
+LONGEST_GAP = 3
+
+
+def weather_hours_filled_df(readings: DataFrame, start: dt.datetime = SERIES_FIRST_HOUR, end: dt.datetime = SERIES_LAST_HOUR,
+                            longest: int = LONGEST_GAP) -> DataFrame:
+    """Every hour of ``start`` to ``end`` per municipality as spelled, with short gaps estimated.
+
+    Each measure is treated by itself. A gap of at most ``longest`` hours with a reading on both sides lies on the
+    straight line between them; longer gaps and gaps at an end stay NULL. ``estimated`` counts the measures
+    filled in. Repeated hours count once; readings off the full hour or outside the span are ignored.
+    """
+    first, last = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    hours = readings.select("concelho").distinct().withColumn(
+        "datetime", F.explode(F.sequence(first, last, F.expr("interval 1 hour"))))
+    known = readings.groupBy("concelho", "datetime").agg(*(F.max(m).cast("double").alias(m) for m in MEASURES))
+    # Only readings at most this many rows away can bound a gap that is short enough.
+    series = Window.partitionBy("concelho").orderBy("datetime")
+    before, after = series.rowsBetween(-longest, -1), series.rowsBetween(1, longest)
+    rows = hours.join(known, ["concelho", "datetime"], "left").withColumn("_at", F.row_number().over(series))
+    filled = []
+    for measure in MEASURES:
+        reading = F.when(F.col(measure).isNotNull(), F.struct("_at", measure))
+        rows = rows.withColumns({f"_a_{measure}": F.last(reading, ignorenulls=True).over(before),
+                                 f"_b_{measure}": F.first(reading, ignorenulls=True).over(after)})
+        a, b = F.col(f"_a_{measure}"), F.col(f"_b_{measure}")
+        width = b["_at"] - a["_at"]
+        line = a[measure] + (b[measure] - a[measure]) * (F.col("_at") - a["_at"]) / width
+        filled.append(F.coalesce(F.col(measure), F.when(width <= longest + 1, line)).alias(f"_f_{measure}"))
+    rows = rows.select("concelho", "datetime", *MEASURES, *filled)
+    estimated = sum((F.col(m).isNull() & F.col(f"_f_{m}").isNotNull()).cast("int") for m in MEASURES)
+    return rows.select("concelho", "datetime", *(F.col(f"_f_{m}").alias(m) for m in MEASURES), estimated.alias("estimated"))
+
+
+def weather_hours_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A complete hourly weather series per municipality: short gaps estimated, long ones left open."""
+    return weather_hours_filled_df(RawTables(spark, source_dir).weather_hourly)
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL over the raw tables as views, for the tests.
 # ---------------------------------------------------------------------------

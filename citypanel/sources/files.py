@@ -4,7 +4,7 @@
   keeps quotes, commas, newlines, edge spaces and accents intact.
 * ``replace_table`` writes a new version of a table beside the old one and only
   then points the catalog name at it, so a failed write never leaves partial
-  output under the table's name.
+  output under the table's name. ``drop_replaced_versions`` deletes old versions.
 * ``parquet_export`` writes a whole export folder, optionally partitioned.
 """
 
@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -56,15 +58,18 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path)
 
 
-def csv_sink(df: DataFrame, path: str, skip_empty: bool = False) -> bool:
-    """Write ``df`` as headed CSV to a folder, replacing earlier output.
+def csv_sink(df: DataFrame, path: str, skip_empty: bool = False, partition_by: Sequence[str] = ()) -> bool:
+    """Write ``df`` as headed CSV to a folder, replacing all earlier output whatever the session's overwrite mode.
 
     With ``skip_empty`` nothing is written for an empty result. Returns whether
     a file was written; write failures raise.
     """
     if skip_empty and df.isEmpty():
         return False
-    df.write.mode("overwrite").options(**_CSV_WRITE_OPTIONS).csv(path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").options(**_CSV_WRITE_OPTIONS)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
     return True
 
 
@@ -84,32 +89,41 @@ def new_version_path(spark: SparkSession, kind: str, name: str, root: str | None
     return f"{base}/{kind}/{safe_name(name)}/{token}"
 
 
+#: Version folders written by this process, by the table's folder, oldest first.
+_WRITTEN: dict[str, list[str]] = defaultdict(list)
+
+
 def replace_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
-    """Create or replace catalog table ``name`` with the rows of ``df``.
+    """Create or replace catalog entry ``name`` with the rows of ``df``.
 
-    The rows go to a new version folder first; the catalog entry moves to it
-    only after the write has committed. A failure therefore keeps the previous
-    version readable and leaves no partial output under the table's name.
-    Returns the stored table.
+    The rows go to a new version folder first. The catalog entry is a view of the newest version and moves to it
+    in one step, only after the write has committed, also when columns change. A failure therefore keeps the
+    previous version readable and leaves no partial output under the name. Returns the stored table.
     """
     spark = df.sparkSession
     path = new_version_path(spark, "tables", name, root)
     df.write.mode("errorifexists").parquet(path)
-    quoted = f"`{name}`"
-    if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-        current = spark.table(name).schema
-        stored = spark.read.parquet(path).schema
-        if [f.name for f in current] == [f.name for f in stored] and \
-                [f.dataType for f in current] == [f.dataType for f in stored]:
-            spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{path}'")
-            spark.sql(f"REFRESH TABLE {quoted}")
-            return spark.table(name)
-        spark.sql(f"DROP TABLE IF EXISTS {quoted}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+    _WRITTEN[path.rsplit("/", 1)[0]].append(path)
     return spark.table(name)
 
 
+def drop_replaced_versions(spark: SparkSession, name: str, root: str | None = None) -> int:
+    """Delete the versions of a table that this process wrote and has replaced; returns how many.
+
+    The newest version always stays, whoever wrote it, and so do all versions of other processes. Call it when
+    nothing reads an older version any more.
+    """
+    newest = stored_path(spark, name, root)
+    versions = _WRITTEN[f"{root or storage_root(spark)}/tables/{safe_name(name)}"]
+    old = [path for path in versions[:-1] if newest and path.rsplit("/", 1)[1] != newest.rsplit("/", 1)[1]]
+    for path in old:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        versions.remove(path)
+    return len(old)
+
+
 def stored_path(spark: SparkSession, name: str, root: str | None = None) -> str | None:
     """Folder of the newest complete version of a stored table, or null if there is none.
 

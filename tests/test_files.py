@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
 from citypanel.plans import bronze, gold
-from citypanel.sources.files import csv_scan, csv_sink, replace_table
+from citypanel.sources.files import csv_scan, csv_sink, drop_replaced_versions, open_table, replace_table, stored_path
 from tests.helpers import rows_of
 
 
@@ -56,6 +58,37 @@ def test_replace_table_keeps_old_version_on_failure(spark):
     assert spark.table("t_replace").count() == 7
 
 
+def test_replaced_columns_never_leave_the_name_undefined(spark):
+    replace_table(spark.range(3), "t_columns")
+    stop, missing = threading.Event(), []
+
+    def read() -> None:
+        while not stop.is_set():
+            try:
+                spark.table("t_columns").schema
+            except Exception as error:
+                missing.append(error)
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for width in range(5):
+        replace_table(spark.range(4).select(*(F.lit(width).alias(f"c{i}") for i in range(width + 1))), "t_columns")
+    stop.set()
+    reader.join()
+    assert not missing and spark.table("t_columns").columns == ["c0", "c1", "c2", "c3", "c4"]
+
+
+def test_dropping_replaced_versions_keeps_the_newest(spark):
+    assert drop_replaced_versions(spark, "t_versions") == 0
+    for rows in (1, 2, 3):
+        replace_table(spark.range(rows), "t_versions")
+    newest = stored_path(spark, "t_versions")
+    assert drop_replaced_versions(spark, "t_versions") == 2
+    assert drop_replaced_versions(spark, "t_versions") == 0
+    assert stored_path(spark, "t_versions") == newest
+    assert open_table(spark, "t_versions").count() == spark.table("t_versions").count() == 3
+
+
 def test_panel_export_by_month_partitions(spark, sf001):
     back = gold.panel_export_by_month(spark, sf001)
     panel = gold.panel_from_raw(gold.RawTables(spark, sf001))

@@ -16,6 +16,27 @@ from citypanel.sources.files import open_table, parquet_export, replace_table, s
 CENSUS = "geocod string, dim_3 string, dim_3_t string, dim_4 string, dim_5 string, valor long, ano_referencia string"
 
 
+def test_incidents_are_typed_and_flagged(spark):
+    rows = [("2025-06-02 10:11:12", "RECOLHA de monos", "Ajuda", " São Brás\u00a0"), ("02-06-2025", "Doenças", "x", "SAO BRAS"),
+            ("2025-06-02T10:11", "doencas", None, None), ("31-02-2025", "", "x", "S\u0061\u0303o"), ("2025-06-02", None, "x", "x"),
+            ("2025-06-02", "Pragas: recolha", "x", "Sé"), ("2025-06-02", "Pragas: recolha", "x", "Sé")]
+    table = spark.createDataFrame(rows, "dt_registo string, tipo string, area string, Freguesia string").withColumns(
+        {"Latitude_Subseccao": F.lit(38.7), "Longitude_Subseccao": F.lit(None).cast("double")})
+    got = [(r.data_ocorrencia, r.freguesia_join_key, r.is_pedido_recolha, r.is_pragas) for r in silver.incident_fact(table).collect()]
+    day = dt.datetime(2025, 6, 2)
+    assert got == [(day.replace(hour=10, minute=11, second=12), "sao bras", 1, 0), (day, "sao bras", 0, 1),
+                   (day.replace(hour=10, minute=11), None, 0, 0), (None, "sao", 0, 0), (day, "se", 1, 1), (day, "se", 1, 1)]
+
+
+def test_circuits_get_the_first_fitting_category(spark):
+    rows = [("Diário", "  Domingo ", "Diario"), ("6 vezes", "2ª FEIRA a sábado", "Dias Uteis"), ("x", "SÁBADO e domingo", "Fim de Semana"),
+            ("diario", "sabado", "Outros"), (None, None, "Outros")]
+    table = spark.createDataFrame([r[:2] for r in rows], "CIRCUITO_PERIODICIDADE string, CIRCUITO_REGRA string").withColumns(
+        {c: F.lit("x") for c in ("CIRCUITO_CODIGO", "CIRCUITO_RESIDUO", "CIRCUITO_HORA_INICIO")})
+    got = [(r.frequencia_norm, r.periodicidade_categoria) for r in silver.route_dim(table).collect()]
+    assert got == [(r[1] and r[1].strip().lower(), r[2]) for r in rows]
+
+
 def _geography(spark):
     parishes = spark.createDataFrame(
         [("110600", "Lisboa", "LISBOA", "São Brás"), ("110700", "Lisboa", "LOURES", "Sacavém"),
@@ -77,6 +98,17 @@ def test_export_replaces_old_partitions_in_dynamic_mode(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(3, 3)]
 
 
+def test_bronze_partitions_of_an_earlier_run_go_in_dynamic_mode(spark):
+    schema = "v int, indicator string"
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        bronze.write_bronze(spark.createDataFrame([(1, "a"), (2, "b")], schema), "t_parts", schema, partition_by=("indicator",))
+        back = bronze.write_bronze(spark.createDataFrame([(3, "c")], schema), "t_parts", schema, partition_by=("indicator",))
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [tuple(r) for r in back.collect()] == [(3, "c")]
+
+
 def test_geocoder_keeps_an_answer_that_a_refusal_follows(spark, tmp_path):
     hit = json.dumps([{"lat": "38.7", "lon": "-9.1"}])
     spark.createDataFrame(
