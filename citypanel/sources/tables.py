@@ -25,6 +25,10 @@ RAW_TABLES = (
 )
 
 
+# Updates to raw tables, published after them.
+UPDATE_TABLES = ("incident_changes",)
+
+
 def raw_path(source_dir: str, name: str) -> str:
     """Location of a raw table."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -54,7 +58,7 @@ class RawTables:
         self.source_dir = source_dir
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_TABLES:
+        if name in RAW_TABLES or name in UPDATE_TABLES:
             return read_raw(self.spark, self.source_dir, name)
         raise AttributeError(name)
 
