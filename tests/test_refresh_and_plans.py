@@ -47,7 +47,7 @@ def test_silver_refresh_reports_failed_table_as_null(spark, sf001, monkeypatch):
         built["silver_fact_meteo"] = built["silver_fact_meteo"].selectExpr("assert_true(false) AS x")
         return built
 
-    spark.sql("DROP TABLE IF EXISTS silver_fact_meteo")
+    spark.sql("DROP VIEW IF EXISTS silver_fact_meteo")
     monkeypatch.setattr(silver, "silver_builders", with_failure)
     report = {r.table_name: r.row_count for r in silver.silver_refresh(spark, sf001).collect()}
     assert report["silver_fact_meteo"] is None
