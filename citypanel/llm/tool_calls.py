@@ -45,9 +45,11 @@ def argument_problem(arguments, schema: dict | None) -> str | None:
             if schema.get("additionalProperties") is False:
                 return f"unexpected {name}"
             continue
-        kind = rule.get("type")
-        if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-            return f"{name} is not {kind}"
+        kinds = rule.get("type") or []
+        kinds = [kinds] if isinstance(kinds, str) else kinds
+        if kinds and not any(isinstance(value, _TYPES[kind]) and not (isinstance(value, bool) and kind in ("integer", "number"))
+                             for kind in kinds):
+            return f"{name} is not {' or '.join(kinds)}"
         if "enum" in rule and value not in rule["enum"]:
             return f"{name} is not allowed"
     return None
@@ -79,7 +81,8 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict])
     messages in canonical JSON, in order by ``depth, turn, call_id`` within a conversation. The earliest
     result of an id counts; a call without one has a null ``result`` and is not ``linked``. ``problem``
     says how the arguments break the tool's schema. Calls in a cycle have a null depth; so have those
-    with a null id, which link to nothing. Repeated calls are repeated rows.
+    with a null id, which link to nothing. Repeated calls are repeated rows. Results without a call follow as rows
+    of their own with a null ``call`` and depth. Arguments nested too deeply to be read count as text.
     """
     first = (results.filter("call_id is not null").groupBy("conv_id", "call_id")
              .agg(F.min(F.struct("turn", "content")).alias("answer")))
@@ -92,10 +95,12 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict])
         for call, tool, text in zip(call_id, name, arguments):
             try:
                 parsed = json.loads(text or "")
-                problem = argument_problem(parsed, schemas.get(tool))
+                problem, written = argument_problem(parsed, schemas.get(tool)), canonical_json(parsed)
             except ValueError:
-                parsed, problem = text, "arguments are not JSON"
-            function = {"name": tool, "arguments": canonical_json(parsed) if problem != "arguments are not JSON" else parsed}
+                problem, written = "arguments are not JSON", text
+            except RecursionError:
+                problem, written = "arguments are nested too deeply", text
+            function = {"name": tool, "arguments": written}
             rows.append((problem, canonical_json({"role": "assistant", "tool_calls": [
                 {"id": call, "type": "function", "function": function}]})))
         return pd.DataFrame(rows, columns=["problem", "call"])
@@ -106,6 +111,10 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict])
                           for call, text in zip(call_id, content)], dtype=object)
 
     linked = F.col("answer").isNotNull()
-    return both.withColumn("said", message("call_id", "name", "arguments")).select(
+    found = both.withColumn("said", message("call_id", "name", "arguments")).select(
         "conv_id", "depth", "turn", "call_id", linked.alias("linked"), "said.problem", "said.call",
         F.when(linked, reply("call_id", "answer.content")).alias("result"))
+    alone = results.join(asked.select("conv_id", "call_id"), ["conv_id", "call_id"], "left_anti").select(
+        "conv_id", "turn", "call_id", F.lit(False).alias("linked"), F.lit("no call for this result").alias("problem"),
+        reply("call_id", "content").alias("result"))
+    return found.unionByName(alone, allowMissingColumns=True)

@@ -135,13 +135,30 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     results = spark.createDataFrame([(1, 6, "c", "3"), (1, 9, "c", "late"), (1, 2, "zz", "lost"), (None, 1, None, None)],
                                     "conv_id long, turn long, call_id string, content string")
     schemas = {"add": {"properties": {"x": {"type": "integer"}}, "required": ["x"]}}
-    got = {r.call_id: r for r in linked_calls(calls, results, schemas).collect()}
+    rows = linked_calls(calls, results, schemas).collect()
+    alone = [r for r in rows if r.call is None]
+    assert {(r.call_id, r.turn, r.linked, r.problem, r.depth) for r in alone} == {
+        (i, t, False, "no call for this result", None) for i, t in (("zz", 2), (None, 1))}
+    assert '"content":"lost"' in next(r.result for r in alone if r.call_id)
+    got = {r.call_id: r for r in rows if r.call is not None}
     assert {k: r.depth for k, r in got.items()} == {"a": 0, "b": 1, "c": 2, "p": None, "q": None, None: None}
     assert [got[k].problem for k in "abcp"] == ["arguments are not JSON", "x is not integer", None, "unknown tool"]
     assert got["c"].result == '{"content":"3","role":"tool","tool_call_id":"c"}' and got["a"].result is None
     assert '"arguments":"{\\"x\\":1,\\"y\\":2}"' in got["c"].call
 
 
+def test_tool_calls_with_odd_arguments(spark):
+    deep = "[" * 100_000 + "]" * 100_000
+    calls = spark.createDataFrame(
+        [(1, i, str(i), None, "add", text) for i, text in enumerate(['{"x": null}', '{"x": true}', '{"x": 1}', deep, ""])],
+        "conv_id long, turn long, call_id string, parent_id string, name string, arguments string").withColumn("content", F.lit("clash"))
+    results = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
+    schemas = {"add": {"properties": {"x": {"type": ["integer", "null"]}}}}
+    got = {r.turn: r.problem for r in linked_calls(calls, results, schemas).collect()}
+    assert got == {0: None, 1: "x is not integer or null", 2: None, 3: "arguments are nested too deeply", 4: "arguments are not JSON"}
+    assert linked_calls(calls.limit(0), results, schemas).count() == 0
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(8)
     data = rng.normal(size=(400, 8)).astype(np.float32)
