@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import base64
 import functools
+import itertools
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -25,7 +27,10 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from citypanel.llm.storage import map_slices, stored
 
 #: How a byte-level vocabulary splits a text before merging.
-SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+""")
+#: A run of blanks too long for the pattern's look-ahead, but for its last blank, which may belong to the next word.
+_BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_BLANKS = re.compile(f"(?<!{_BLANK}){_BLANK}{{50000,}}(?={_BLANK})")
 END_OF_TEXT = "<|endoftext|>"
 #: The id that ends every document.
 END_ID = 0
@@ -48,9 +53,14 @@ def byte_vocabulary(path: str):
 
 
 def document_ids(text: str | None, vocabulary: str) -> np.ndarray:
-    """Token ids of one document with the closing ``END_ID``; a null text is empty."""
-    encoder = byte_vocabulary(vocabulary)
-    return np.array([*encoder.encode(text or "", allowed_special="all"), END_ID], dtype="<u4")
+    """Token ids of one document with the closing ``END_ID``; a null text is empty.
+
+    A text is cut after very long runs of blanks, where the pattern splits it anyway.
+    """
+    encoder, text = byte_vocabulary(vocabulary), text or ""
+    cuts = [0, *(run.end() for run in LONG_BLANKS.finditer(text)), len(text)]
+    ids = [encoder.encode(text[start:end], allowed_special="all") for start, end in itertools.pairwise(cuts)]
+    return np.array([*itertools.chain.from_iterable(ids), END_ID], dtype="<u4")
 
 
 def token_pieces(documents: DataFrame, vocabulary: str, capacity: int, doc_id: str = "doc_id", text: str = "text",

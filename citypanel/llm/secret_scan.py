@@ -15,6 +15,7 @@ Python on the executors. Kinds:
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,17 +28,35 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 LONG_HEX = r"(?<![0-9a-f])[0-9a-f]{16,}+"
 
 WINDOW = 20
-#: Unbroken strings that can hold a window; one without a digit is taken for a long word.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
+#: Stands for what an assignment covers while the rest of a text is searched; no text holds this code point.
+COVERED = "\uffff"
+#: Unbroken strings that can hold a window.
+CANDIDATE = r"(?<![A-Za-z0-9+/_\x{ffff}-])[A-Za-z0-9+/_\x{ffff}-]{20,}+"
+LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Character classes from narrow to wide: their symbols and the entropy in bits that is suspicious.
-CLASSES = (("0123456789", 3.1), ("0123456789abcdefABCDEF", 3.3),
-           ("0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_-", 3.8))
-#: Harmless strings: placeholders, documentation samples, identifiers with a fixed layout, paths.
-ALLOWED = (r"(?i)example|sample|dummy|placeholder|xxxx|0123456789|abcdefgh"
-           r"|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-           r"|^/?([a-z0-9_-]{1,19}/)+[a-z0-9_-]{0,19}$|^[0-9]+$")
+CLASSES = (("0123456789", 3.1), ("0123456789abcdefABCDEF", 3.3), ("0123456789" + LETTERS + "+/_-", 3.8))
+#: The same for strings without a digit, if capitals stand together in two places; others are words or joined words.
+LETTERS_ONLY = (LETTERS + "+/_-", 3.9)
+MIXED_CASE = "[A-Z]{2}.*[a-z].*[A-Z]{2}"
+#: Harmless strings: placeholders, documentation samples, identifiers with a fixed layout, paths of words.
+ALLOWED = (r"(?i:example|sample|dummy|placeholder|xxxx|0123456789|abcdefgh)"
+           r"|^(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})$|^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+           r"|^/?(?:(?:[A-Z]?[a-z0-9_-]{1,18}|[A-Z_]{1,12})/)++(?:[A-Z]?[a-z0-9_-]{0,18}|[A-Z_]{1,12})$|^[0-9]+$")
 
 _SPAN = "struct<kind:string,start:int,end:int>"
+#: Matches whose spans are collected in one fold. A fold copies what it has gathered at every step.
+BLOCK = 64
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _pieces(text: Column, pattern: str) -> Column:
+    """The matches of ``pattern``, each after the ``gap`` before it; the last gap has no match."""
+    return F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
+                        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
 
 
 def _spans(text: Column, pattern: str, kind: str, keep=None) -> Column:
@@ -45,28 +64,44 @@ def _spans(text: Column, pattern: str, kind: str, keep=None) -> Column:
 
     What lies between the matches gives their places, in one pass over the pieces.
     """
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+    none = F.array().cast(f"array<{_SPAN}>")
+
+    def width(piece: Column) -> Column:
+        return F.length(piece["gap"]) + F.coalesce(F.length(piece["match"]), F.lit(0))
 
     def add(done: Column, piece: Column) -> Column:
-        begin = done["at"] + F.length(piece["gap"])
-        end = begin + F.coalesce(F.length(piece["match"]), F.lit(0))
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"))
+        end = done["at"] + width(piece)
+        span = F.struct(F.lit(kind).alias("kind"), (done["at"] + F.length(piece["gap"])).alias("start"), end.alias("end"))
         wanted = piece["match"].isNotNull() & (keep(piece["match"]) if keep else F.lit(True))
         return F.struct(end.alias("at"), F.when(wanted, F.concat(done["spans"], F.array(span)))
                         .otherwise(done["spans"]).alias("spans"))
 
-    found = F.aggregate(pieces, start, add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(start["spans"])
+    def collect(pieces: Column) -> Column:
+        def block(number: Column) -> Column:
+            return F.slice(pieces, number * BLOCK + 1, BLOCK)
+
+        def of_block(widths: Column, number: Column) -> Column:
+            before = F.aggregate(F.slice(widths, F.lit(1), number), F.lit(0), lambda total, one: total + one)
+            return F.aggregate(block(number), F.struct(before.alias("at"), none.alias("spans")), add,
+                               lambda done: done["spans"])
+
+        numbers = F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / BLOCK).cast("int"))
+        widths = F.transform(numbers, lambda number: F.aggregate(
+            block(number), F.lit(0), lambda total, piece: total + width(piece)))
+        return _bound(widths, lambda widths: F.flatten(F.transform(widths, lambda _, number: of_block(widths, number))))
+
+    return F.when(text.rlike(pattern), _bound(_pieces(text, pattern), collect)).otherwise(none)
+
+
+def _is_long_assignment(match: Column) -> Column:
+    return F.length(F.regexp_extract(match, ASSIGNED, 2)) >= MIN_ASSIGNED
 
 
 def known_secrets(text: Column) -> Column:
     """Array of ``(kind, start, end)`` for the known formats."""
     text = F.coalesce(text, F.lit(""))
-    assigned = _spans(text, ASSIGNED, "assign",
-                      lambda match: F.length(F.regexp_extract(match, ASSIGNED, 2)) >= MIN_ASSIGNED)
-    return F.concat(assigned, _spans(text, ACCESS_KEY, "access"), _spans(text, LONG_HEX, "hex"))
+    return F.concat(_spans(text, ASSIGNED, "assign", _is_long_assignment),
+                    _spans(text, ACCESS_KEY, "access"), _spans(text, LONG_HEX, "hex"))
 
 
 def _in_order(spans: Column) -> Column:
@@ -88,49 +123,66 @@ def _class_entropy(value: Column, symbols: str, limit: float) -> Column:
     zero = F.struct(F.array_repeat(F.lit(0), len(symbols) + 1).alias("counts"), F.lit(0.0).alias("sum"),
                     F.lit(False).alias("hot"))
 
-    def symbol(at: Column) -> Column:
-        """Number of the character at a place, from 1; what is not in the class shares the last number."""
-        found = F.instr(F.lit(symbols), F.substring(value, at, F.lit(1)))
+    def number(character: Column) -> Column:
+        """A character's place in the class, from 1; what is not in the class shares the last number."""
+        found = F.instr(F.lit(symbols), character)
         return F.when(found > 0, found).otherwise(len(symbols) + 1)
 
-    def slide(state: Column, at: Column) -> Column:
-        step = F.struct(symbol(at).alias("new"), F.when(at > WINDOW, symbol(at - WINDOW)).otherwise(0).alias("old"))
-        return F.aggregate(F.array(step), state, lambda s, move: _move(s, move, at))
+    def moves(numbers: Column) -> Column:
+        """Who enters and who leaves at each place: 0 while the window fills, -1 when it is first full."""
+        filling = F.concat(F.array_repeat(F.lit(0), WINDOW - 1), F.array(F.lit(-1)))
+        return F.arrays_zip(numbers.alias("new"),
+                            F.concat(filling, F.slice(numbers, 1, F.size(numbers) - WINDOW)).alias("old"))
 
-    def _move(state: Column, move: Column, at: Column) -> Column:
+    def slide(state: Column, move: Column) -> Column:
         counts = state["counts"]
         same = move["new"] == move["old"]
         entering = F.element_at(counts, move["new"])
         leaving = F.when(move["old"] > 0, F.element_at(counts, F.greatest(move["old"], F.lit(1)))).otherwise(0)
-        total = F.when(same, state["sum"]).otherwise(
-            state["sum"] + F.element_at(terms, entering + 2) - F.element_at(terms, entering + 1)
-            + F.when(leaving > 0, F.element_at(terms, leaving) - F.element_at(terms, leaving + 1)).otherwise(0.0))
-        changed = F.when(same, counts).otherwise(F.transform(counts, lambda c, i: c + F.when(
-            i + 1 == move["new"], 1).when(i + 1 == move["old"], -1).otherwise(0)))
-        return F.struct(changed.alias("counts"), total.alias("sum"),
-                        (state["hot"] | ((at >= WINDOW) & (total <= most)
-                                         & (F.element_at(changed, -1) == 0))).alias("hot"))
-
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), zero, slide, lambda s: s["hot"])
+        total = state["sum"] + F.element_at(terms, entering + 2) - F.element_at(terms, entering + 1) + F.when(
+            leaving > 0, F.element_at(terms, leaving) - F.element_at(terms, leaving + 1)).otherwise(0.0)
+        changed = F.transform(counts, lambda c, i: c + F.when(i + 1 == move["new"], 1).when(
+            i + 1 == move["old"], -1).otherwise(0))
+        # A move that changes nothing, or comes after a hit, leaves the state as it is.
+        return F.when(state["hot"] | same, state).otherwise(_bound(
+            F.struct(changed.alias("counts"), total.alias("sum")),
+            lambda now: F.struct(now["counts"].alias("counts"), now["sum"].alias("sum"),
+                                 ((move["old"] != 0) & (now["sum"] <= most)
+                                  & (F.element_at(now["counts"], -1) == 0)).alias("hot"))))
+
+    # Splitting once gives every character in one step; asking a string for its n-th would count from its start.
+    return _bound(F.transform(F.split(value, ""), number),
+                  lambda numbers: F.aggregate(moves(numbers), zero, slide, lambda s: s["hot"]))
 
 
 def is_random(value: Column) -> Column:
-    """Whether a string has a window of high entropy for its character class and is not allow-listed."""
+    """Whether a string of ``WINDOW`` characters or more has a window of high entropy for its character class.
+
+    Allow-listed strings do not count as random, nor do words joined without a digit.
+    """
     hot = F.lit(False)
     for symbols, limit in CLASSES:
         hot = hot | _class_entropy(value, symbols, limit)
-    return F.when(value.rlike("[0-9]") & ~value.rlike(ALLOWED), hot).otherwise(False)
+    return (F.when(value.rlike(ALLOWED), False).when(value.rlike("[0-9]"), hot)
+            .when(value.rlike(MIXED_CASE), _class_entropy(value, *LETTERS_ONLY)).otherwise(False))
 
 
-def secrets(text: Column) -> Column:
-    """Array of ``(kind, start, end)`` of all secrets in a text column; null and empty texts have none."""
-    text = F.coalesce(text, F.lit(""))
-    both = F.struct(known_secrets(text).alias("known"), _spans(text, CANDIDATE, "entropy").alias("long"))
+def _without_assignments(text: Column) -> Column:
+    """The text with every character of a reported assignment replaced by ``COVERED``."""
+    text = F.replace(text, F.lit(COVERED), F.lit(" "))
+    covered = F.transform(_pieces(text, ASSIGNED), lambda piece: F.concat(piece["gap"], F.when(
+        _is_long_assignment(piece["match"]), F.repeat(F.lit(COVERED), F.length(piece["match"])))
+        .otherwise(F.coalesce(piece["match"], F.lit("")))))
+    return F.when(text.rlike(ASSIGNED), F.array_join(covered, "")).otherwise(text)
 
-    def random(found: Column) -> Column:
-        return F.filter(found["long"], lambda c: ~F.exists(
-            found["known"], lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])
-        ) & is_random(F.substring(text, c["start"] + 1, c["end"] - c["start"])))
 
-    # The one-element array makes both lists be computed once.
-    return F.transform(F.array(both), lambda found: _in_order(F.concat(found["known"], random(found))))[0]
+def secrets(text: Column) -> Column:
+    """Array of ``(kind, start, end)`` of all secrets in a text column; null and empty texts have none.
+
+    The time grows with the length of a text, also of one without a break or with very many secrets.
+    """
+    text = F.coalesce(text, F.lit(""))
+    known_inside = f"{COVERED}|{ACCESS_KEY}|{LONG_HEX}"
+    random = _bound(_without_assignments(text), lambda rest: _spans(
+        rest, CANDIDATE, "entropy", lambda found: ~found.rlike(known_inside) & is_random(found)))
+    return _in_order(F.concat(known_secrets(text), random))

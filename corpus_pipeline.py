@@ -29,9 +29,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group similar by 0.8 or more on five-word shingles."""
+    """Keep one document, that with the smallest id, of each group similar by 0.8 or more on five-word shingles.
+
+    Of rows that repeat an id and its text, one stays.
+    """
     groups = similar_documents(docs, width=5, percent=80)
-    return _without(docs, groups.filter("doc_id != component_id").select("doc_id"))
+    kept = _without(docs, groups.filter("doc_id != component_id").select("doc_id"))
+    repeated = stored(docs.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated")
+    if repeated.isEmpty():  # the usual case needs no second look at the texts
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

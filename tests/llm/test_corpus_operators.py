@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from citypanel.llm import neighbours
 from citypanel.llm.neighbours import nearest
@@ -109,8 +110,6 @@ def test_packing_round_trip(spark):
 
 
 def test_byte_vocabulary_equals_the_tokenizer_file():
-    from tokenizers import Tokenizer
-
     folder = os.environ["TOKENIZER_DIR"]
     reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     for text in ("", "Hello  world\n\n don't", "éàü 中文 𝄞 12345", "a<|endoftext|>b", " " * 50):
@@ -118,6 +117,14 @@ def test_byte_vocabulary_equals_the_tokenizer_file():
         assert document_ids(text, os.path.join(folder, "byte_bpe_50k.tiktoken")).tolist() == want
 
 
+def test_very_long_runs_of_blanks_have_the_ids_of_the_tokenizer_file():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in (" " * 2_000_000, " " * 2_000_000 + "x", "a" + " \n" * 30_000 + "b" + "\t" * 50_000 + " 's " + " " * 50_001 + "7"):
+        ids = document_ids(text, os.path.join(folder, "byte_bpe_50k.tiktoken")).tolist()
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_token_documents_across_blocks(spark, tmp_path):
     tokens = np.array([5, 6, 0, 0, 7, 8, 9, 10, 11, 12, 0, 3], dtype="<u2")
     (tmp_path / "a.bin").write_bytes(tokens.tobytes())
