@@ -315,9 +315,10 @@ def rain_complaint_correlation_df(geography: DataFrame, incidents: DataFrame, we
     pairs = (days.join(muni_counts, ["concelho", "day"], "left")
              .withColumn("y", F.coalesce(F.col("y"), F.lit(0)).cast("double")))
     stats = pairs.groupBy("concelho").agg(
-        F.count(F.lit(1)).alias("days"), F.corr("x", "y").alias("_r"),
+        F.count(F.lit(1)).alias("days"), F.covar_pop("x", "y").alias("_cov"),
         F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"))
-    r = F.when((F.col("days") >= 3) & (F.col("_vx") > 0) & (F.col("_vy") > 0), F.col("_r"))
+    # ``corr`` itself fails in ANSI mode where rain or complaints are the same every day.
+    r = F.when(F.col("days") >= 3, F.try_divide("_cov", F.sqrt("_vx") * F.sqrt("_vy")))
     return (munis.select("concelho").distinct().join(stats, "concelho", "left")
             .select("concelho", F.coalesce(F.col("days"), F.lit(0)).cast("long").alias("days"),
                     r.cast("double").alias("r")))

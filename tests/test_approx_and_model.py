@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
+import pytest
+
 from citypanel.plans import complaints, model
 from tests.helpers import duckdb_for
 
@@ -61,3 +64,14 @@ def test_model_beats_parish_mean(spark, sf001):
     assert predictions.filter("data_referencia <= DATE'2025-11-15' OR data_referencia > DATE'2025-12-15'").count() == 0
     keys = predictions.select("data_referencia", "concelho", "freguesia")
     assert keys.distinct().count() == keys.count()
+
+
+def test_rain_correlation_of_a_place_without_complaints_is_null(spark):
+    days = [dt.date(2025, 6, day) for day in range(1, 6)]
+    geography = spark.createDataFrame([("Wet", "wet"), ("Calm", "calm")], "concelho string, freguesia_norm string")
+    reports = [("wet", dt.datetime(2025, 6, day), 0, 0) for day in range(1, 6) for _ in range(day)]
+    incidents = spark.createDataFrame(reports, "freguesia_join_key string, data_ocorrencia timestamp_ntz, is_pedido_recolha int, is_pragas int")
+    weather = spark.createDataFrame([(day, place, 10.0, float(i)) for i, day in enumerate(days) for place in ("Wet", "Calm")],
+                                    "data_referencia date, concelho string, temperatura_c double, chuva_mm double")
+    got = {r.concelho: (r.days, r.r) for r in complaints.rain_complaint_correlation_df(geography, incidents, weather).collect()}
+    assert got == {"Wet": (5, pytest.approx(1.0)), "Calm": (5, None)}
