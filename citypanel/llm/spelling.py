@@ -105,7 +105,8 @@ def near_words(counts: DataFrame) -> DataFrame:
     ``counts`` has distinct, non-empty words in ``word``, and ``n``. Every pair comes in both directions.
     """
     own = stored(_codes(counts, neighbours=False), "reduced")
-    other = own.select("code", F.col("word").alias("near"), F.col("n").alias("near_n"))
+    # A vocabulary is small on disk and large in memory, so no join here may send one through the driver.
+    other = own.select("code", F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge")
     apart = _codes(counts, neighbours=True).join(other, "code")
     alike = own.join(other, "code").filter("word < near")
     pairs = apart.unionByName(alike).filter(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n")
@@ -122,7 +123,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     """
     jumps = stored(forms.select("word", F.col("form").alias("root")), "jumps")
     while True:
-        ahead = jumps.select(F.col("word").alias("root"), F.col("root").alias("further"))
+        ahead = jumps.select(F.col("word").alias("root"), F.col("root").alias("further")).hint("merge")
         jumps = stored(jumps.join(ahead, "root", "left").select(
             "word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "jumps")
         moved = not jumps.filter("moved").isEmpty()
@@ -142,11 +143,11 @@ def spelling_variants(counts: DataFrame, dominance: int = DOMINANCE) -> DataFram
     known = stored(counts.filter("word != '' and n is not null").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     best = near_words(known).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), F.col("near").alias("form"))).alias("best"))
-    known = known.join(best, "word", "left")
+    known = known.join(best.hint("merge"), "word", "left")
     meant = -F.col("best.less") >= F.col("n") * dominance
     known = stored(known.select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
                                 F.when(meant, F.col("best.form")).alias("form"),
                                 F.when(meant, -F.col("best.less")).alias("form_n")), "forms")
     roots = _roots(known.filter("form is not null"))
-    return known.join(roots, "word", "left").select(
+    return known.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -138,3 +138,13 @@ def test_language_model_learns_what_word_counts_miss(spark, monkeypatch):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.2 * sum(r.n_tokens for r in held)
     assert model.text_likelihoods(table.limit(0), held_out).count() == 0
     assert len(model.text_likelihoods(table.limit(3), F.lit(True)).collect()) == 3
+
+
+def test_spelling_variants_send_no_vocabulary_through_the_driver(spark):
+    counts = spark.createDataFrame([("container", 100), ("containr", 5), ("contaner", 1), ("street", 7)], "word string, n long")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # a join that broadcasts a table fails
+    try:
+        got = {r.word: r.root for r in spelling.spelling_variants(counts).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert got == {"container": "container", "containr": "container", "contaner": "container", "street": "street"}
