@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from citypanel.operators.spatial import nearest_targets, targets_within
+from citypanel.operators.spatial import _curve_position, nearest_targets, targets_within
 from citypanel.plans import complaints, proximity, weather
 
 MEAN_RADIUS, MERCATOR_RADIUS = 6371008.8, 6378137.0
@@ -49,6 +49,26 @@ def test_k_nearest_and_radius_equal_brute_force(spark):
     assert nearest_targets(queries, table.limit(0), 15).count() == targets_within(queries, table.limit(0), 9.0).count() == 0
 
 
+def test_neighbours_on_the_curve_are_neighbours_on_the_ground(spark):
+    step = 180.0 / 32  # a grid of 32 by 32 cells over the globe
+    cells = [(row, column) for row in range(32) for column in range(32)]
+    table = spark.createDataFrame([(r, c, -90 + (r + 0.5) * step, -180 + (c + 0.5) * 2 * step) for r, c in cells],
+                                  "r int, c int, lat double, lon double")
+    along = table.orderBy(_curve_position("lat", "lon")).collect()
+    assert all(abs(a.r - b.r) + abs(a.c - b.c) == 1 for a, b in zip(along, along[1:]))
+
+
+def test_radius_search_copies_no_queries(spark):
+    queries = spark.createDataFrame([(38.7, -9.1, day) for day in range(3)] * 2, "q_lat double, q_lon double, day int")
+    targets = spark.createDataFrame([(1, 38.7001, -9.1), (2, 38.7001, -9.1), (3, 38.8, -9.1)], "t_id long, t_lat double, t_lon double")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # a join that broadcasts a table fails
+    try:
+        got = targets_within(queries, targets, 100.0).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert sorted((r.day, r.t_id) for r in got) == [(day, target) for day in range(3) for target in (1, 2)]
+
+
 INCIDENTS = ("dt_registo string, area string, tipo string, Subseccao string, Latitude_Subseccao double, "
              "Longitude_Subseccao double, Freguesia string")
 
