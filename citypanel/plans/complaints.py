@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from citypanel.functions.dates import month_label, parse_local_timestamp, week_start
 from citypanel.functions.text import contains_any, normalize_key
-from citypanel.operators.aggregates import capacity_by_area, daily_readings
+from citypanel.operators.aggregates import capacity_by_area, daily_readings, in_parts
 from citypanel.operators.panel import dense_spine
 from citypanel.plans.gold import CALENDAR_END, CALENDAR_START, daily_panel, panel_from_raw
 from citypanel.plans.silver import asset_dim, geography_dim, incident_fact, weather_fact
@@ -433,7 +433,7 @@ def incident_cases_df(incidents: DataFrame, pause_days: int = 7) -> DataFrame:
     A report made more than ``pause_days`` after the one before it starts a new case. Exact copies of a report count
     once. Reports are summed per day first, so a series has a row per day at most.
     """
-    days = (incidents.distinct().filter(F.col("tipo").isNotNull() & F.col("Subseccao").isNotNull())
+    days = (in_parts(incidents).distinct().filter(F.col("tipo").isNotNull() & F.col("Subseccao").isNotNull())
             .select("Subseccao", normalize_key("tipo").alias("type_key"), F.to_date(parse_local_timestamp("dt_registo")).alias("day"))
             .filter(F.col("day").isNotNull()).groupBy("Subseccao", "type_key", "day").agg(F.count("*").alias("reports")))
     series = Window.partitionBy("Subseccao", "type_key").orderBy("day")
