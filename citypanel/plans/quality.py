@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from citypanel.functions.dates import parse_local_timestamp
 from citypanel.functions.text import strip_edge_spaces
+from citypanel.operators.aggregates import in_parts
 from citypanel.operators.cleaning import union_batches
 from citypanel.plans.gold import CALENDAR_END, CALENDAR_START
 from citypanel.sources.files import replace_table
@@ -45,14 +46,20 @@ PROFILE_SCHEMA = T.StructType([
 ])
 
 
+# Rows that a task gathers distinct values of, in every column at once.
+PROFILED_ROWS = 250_000
+
+
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, NULLs and exact distinct non-NULL values per column of one table, in one scan."""
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    for c in texts:  # whole payloads are not shuffled
+        df = df.withColumn(c, F.when(F.length(f"`{c}`") > 64, F.sha2(f"`{c}`", 256)).otherwise(F.col(f"`{c}`")))
+    df = in_parts(df, rows=PROFILED_ROWS)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
         col = F.col(f"`{c}`")
         aggs.append(F.count(F.when(col.isNull(), F.lit(1))).alias(f"_n{i}"))
-        if isinstance(df.schema[c].dataType, T.StringType):
-            col = F.when(F.length(col) > 64, F.sha2(col, 256)).otherwise(col)  # whole payloads are not shuffled
         aggs.append(F.countDistinct(col).alias(f"_d{i}"))
     wide = df.agg(*aggs)
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count"),
