@@ -73,6 +73,19 @@ def test_passages_whose_pieces_stand_in_earlier_documents(spark):
     assert want <= got
 
 
+def test_edited_passages_whose_pieces_stand_in_earlier_documents(spark):
+    rng = random.Random(27)
+    docs, want = [], set()
+    for i in range(0, 160, 4):
+        passage = _words(rng, 60)
+        edited = [*passage[:30], "other", *passage[31:]]
+        for k, part in enumerate([passage[:30], passage[31:], passage, edited]):
+            docs.append((i + k, " ".join(_words(rng, 30) + part + _words(rng, 30))))
+        want.add((i + 3, i + 2))
+    got = {(r.doc_id, r.other_id) for r in repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == want
+
+
 def test_common_passages_despite_earlier_phrases():
     rng = random.Random(16)
     for gap in range(20, 71, 5):
