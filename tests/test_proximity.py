@@ -7,10 +7,11 @@ import math
 import random
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from citypanel.operators.spatial import _curve_position, nearest_targets, targets_within
+from citypanel.operators.spatial import _curve_position, _needed_nodes, nearest_targets, sphere_points, targets_within
 from citypanel.plans import complaints, proximity, weather
 
 MEAN_RADIUS, MERCATOR_RADIUS = 6371008.8, 6378137.0
@@ -49,6 +50,15 @@ def test_k_nearest_and_radius_equal_brute_force(spark):
     assert nearest_targets(queries, table.limit(0), 15).count() == targets_within(queries, table.limit(0), 9.0).count() == 0
 
 
+def test_far_apart_queries_need_only_what_is_near_one_of_them():
+    asked = pd.DataFrame({"q_lat": [38.70, 38.80], "q_lon": [-9.1, -9.1]})
+    street = pd.DataFrame({"q_block": 0, "node": range(101), "lat": [38.70 + i / 1000 for i in range(101)], "lon": -9.1, "points": 16})
+    for axis, at in zip("xyz", sphere_points(street["lat"], street["lon"]), strict=True):
+        street[f"{axis}0"], street[f"{axis}1"] = at, at
+    assert list(_needed_nodes(asked, street, 20)["node"]) == [0, 1, 99, 100]
+    assert len(_needed_nodes(asked, street, 2000)) == 101 and _needed_nodes(asked, street[:0], 2).empty
+
+
 def test_neighbours_on_the_curve_are_neighbours_on_the_ground(spark):
     step = 180.0 / 32  # a grid of 32 by 32 cells over the globe
     cells = [(row, column) for row in range(32) for column in range(32)]
