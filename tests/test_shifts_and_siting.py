@@ -7,10 +7,11 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from citypanel.plans.shifts import complaint_level_shifts_df, level_segments
-from citypanel.plans.siting import greedy_sites
+from citypanel.plans.siting import best_site, greedy_sites, unserved_demand
 from tests.test_proximity import _metres
 
 
@@ -68,3 +69,22 @@ def test_sites_equal_a_plain_greedy_search(spark, sites):
     got = [(r.rank, r.latitude, r.longitude, r.complaints, round(r.covered_share, 9)) for r in greedy_sites(table, sites).collect()]
     assert sorted(got) == want
     assert greedy_sites(table.limit(0), sites).count() == 0
+
+
+def test_a_crowded_place_is_summed_up_not_paired():
+    rng = np.random.default_rng(3)
+    spots = 300_000  # 90 billion pairs
+    tile = pd.DataFrame({"latitude": 38.7 + rng.uniform(0, 2e-4, spots), "longitude": -9.1 + rng.uniform(0, 2e-4, spots), "weight": 2, "inside": True})
+    far = pd.DataFrame({"latitude": [38.71], "longitude": [-9.1], "weight": [5], "inside": [True]})
+    least = tile.sort_values(["latitude", "longitude"]).iloc[0]
+    assert best_site(pd.concat([tile, far]), 200.0) == (2 * spots, least["latitude"], least["longitude"])
+    assert best_site(far.assign(inside=False), 200.0) is None and best_site(far.assign(weight=0), 200.0) is None
+
+
+def test_demand_near_an_official_point_is_served(spark):
+    rows = [("Contentor cheio", 38.7, -9.1), ("Contentor cheio", 38.7, -9.1), ("Ecoponto", 38.7017, -9.1), ("Contentor", 38.702, -9.1),
+            ("Contentor", 0.0, 0.0), ("Contentor", None, -9.1), ("Ruido", 38.8, -9.1)]
+    incidents = spark.createDataFrame(rows, "tipo string, latitude double, longitude double")
+    x, y = (6378137.0 * v for v in (math.radians(-9.1), math.log(math.tan(math.pi / 4 + math.radians(38.7037) / 2))))
+    points = spark.createDataFrame([(1, x, y), (2, x, y), (3, None, None)], "OBJECTID long, x double, y double")
+    assert sorted(tuple(r) for r in unserved_demand(incidents, points).collect()) == [(38.7, -9.1, 2), (38.7017, -9.1, 1)]
