@@ -14,18 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypanel.functions.dates import parse_local_timestamp
-from citypanel.operators.aggregates import daily_incidents
+from citypanel.functions.text import normalize_key
 from citypanel.plans.bronze import INCIDENT_FIELDS
 from citypanel.plans.gold import CALENDAR_END, CALENDAR_START, daily_panel
 from citypanel.plans.silver import asset_dim, geography_dim, incident_fact, weather_fact
-from citypanel.session import checkpoint_dir
+from citypanel.session import checkpoint_dir, stored
 from citypanel.sources.files import open_table, replace_table, stored_path
 from citypanel.sources.tables import RawTables
 from citypanel.streaming.upsert import source_table
 
 # Day of a stored report and of a panel row.
 REPORT_DAY, PANEL_DAY = "dia_registo", "data_referencia"
-COUNTS = {"total": "total_queixas", "recolha": "recolha", "pragas": "pragas"}
+COUNTS = {"total": "total_queixas_diarias", "recolha": "queixas_recolha", "pragas": "queixas_pragas"}
 
 
 def corrected_reports(reports: DataFrame, changes: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ class StoredPanel:
         """Store anew the days that ``changes`` concern; returns counts before and after where they differ."""
         days = changes.select(_report_day().alias(REPORT_DAY)).distinct().checkpoint()
         before = _of_days(self.reports, _report_day(), days)
-        after = corrected_reports(before, changes).checkpoint()
+        after = stored(corrected_reports(before, changes), "corrected")
         # A row without a report stands for each day, so that a day without reports is replaced too.
         replace_table(after.withColumns({REPORT_DAY: _report_day(), "is_report": F.lit(True)})
                       .unionByName(days.withColumn("is_report", F.lit(False)), allowMissingColumns=True), self.report_days)
@@ -80,7 +80,7 @@ class StoredPanel:
         start = max(first or CALENDAR_END, CALENDAR_START)
         end = min((last or CALENDAR_START) + dt.timedelta(days=1), CALENDAR_END)
         replace_table(_of_days(self._panel(after, start, end), F.col(PANEL_DAY), days), self.panel_days)
-        return self._differences(before, after)
+        return self._differences()
 
     def incidents(self) -> DataFrame:
         """The stored incidents, up to date."""
@@ -105,20 +105,17 @@ class StoredPanel:
         return daily_panel(geography_dim(raw.parishes, raw.census_cells), incident_fact(reports),
                            asset_dim(raw.recycling_points, raw.collection_circuits), weather_fact(raw.weather_hourly), start, end)
 
-    def _differences(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        def counts(reports: DataFrame, when: str) -> DataFrame:
-            days = daily_incidents(incident_fact(reports), "data_ocorrencia", "freguesia_join_key",
-                                   {"is_pedido_recolha": "recolha", "is_pragas": "pragas"})
-            return days.select(F.col("data_ref").alias(PANEL_DAY), F.col("freguesia_join_key").alias("freguesia_norm"),
-                               *(F.col(c).cast("long").alias(f"{name}_{when}") for name, c in COUNTS.items()))
+    def _differences(self) -> DataFrame:
+        """Days and parishes whose counts differ between the stored panel and its corrected days."""
+        def counts(table: str, when: str) -> DataFrame:
+            return open_table(self.spark, table).select(
+                PANEL_DAY, normalize_key("freguesia").alias("freguesia_norm"),
+                *(F.col(c).alias(f"{name}_{when}") for name, c in COUNTS.items())).distinct()
 
         names = [f"{name}_{when}" for name in COUNTS for when in ("antes", "depois")]
-        both = counts(before, "antes").join(counts(after, "depois"), [PANEL_DAY, "freguesia_norm"], "full").fillna(0, names)
+        both = counts(self.panel_table, "antes").join(counts(self.panel_days, "depois"), [PANEL_DAY, "freguesia_norm"])
         changed = " or ".join(f"{name}_antes != {name}_depois" for name in COUNTS)
-        parishes = geography_dim(self.raw.parishes, self.raw.census_cells).select("freguesia_norm")
-        inside = (F.col(PANEL_DAY) >= F.lit(CALENDAR_START)) & (F.col(PANEL_DAY) < F.lit(CALENDAR_END))
-        return both.filter(changed).filter(inside).join(parishes, "freguesia_norm", "left_semi").select(
-            PANEL_DAY, "freguesia_norm", *names)
+        return both.filter(changed).select(PANEL_DAY, "freguesia_norm", *names)
 
 
 def panel_incremental_update(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,7 +35,10 @@ def test_stored_panel_equals_one_built_anew(spark, request, scale):
     stored.build()
     assert _rows(stored.incidents()) == _rows(stored.reports)
     exported = [stored_path(spark, table) for table in (stored.report_table, stored.panel_table)]
-    changed = _rows(stored.correct(raw.incident_changes))
+    differences = stored.correct(raw.incident_changes)
+    # The counts before and after are those of the stored panels; no report is read again for them.
+    assert all("/panel_" in file for file in differences.inputFiles())
+    changed = _rows(differences)
     assert changed
 
     incidents = corrected_reports(stored.reports, raw.incident_changes)
