@@ -4,7 +4,7 @@ Two texts with a Jaccard similarity of at least t share at least t times the lar
 sets sorted alike, their prefixes of ``n - ceil(t * n) + m`` shingles share at least ``m``: a longer
 prefix asks for more shared shingles. The join uses this twice.
 
-1. Every set's prefix in hash order, lengthened by a twentieth of the set. Only texts whose prefix
+1. Every set's prefix in hash order, lengthened by a tenth of the set. Only texts whose prefix
    holds enough shingles that occur elsewhere can have a partner; most texts end here.
 2. The rest are sorted with rare shingles first. A text whose prefix meets many others (the estimated
    cost is the sum of its shingles' frequencies) gets a longer one, up to ``MOST_MATCHES`` matches.
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citypanel.llm.shingles import shingle_sequence
@@ -29,9 +29,12 @@ from citypanel.llm.storage import map_slices, stored
 from citypanel.operators.components import connected_components
 
 #: One more shared shingle is asked for per so many shingles of a set.
-SHINGLES_PER_MATCH = 20
+SHINGLES_PER_MATCH = 10
 #: The most shared shingles that the second prefix asks for.
 MOST_MATCHES = 2
+#: Bits that tell which ids may be candidates, and those in one row of their table: 4 MB for any number of ids.
+ID_BITS, ROW_BITS = 2**25, 2**15
+
 
 def _needed(size: Column, percent: int) -> Column:
     """The least overlap of a set of ``size`` with a similar one."""
@@ -68,9 +71,17 @@ def _sets(rows: DataFrame, width: int) -> DataFrame:
     return map_slices(rows.select("text"), shingle, "set_id bigint, shingles array<bigint>")
 
 
-def _frequent(shingles: DataFrame) -> DataFrame:
-    """Shingles that occur in two sets or more, with how many."""
-    return shingles.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1")
+def _possible(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is in ``ids``, and a few others, without a shuffle of ``rows``.
+
+    Every id sets one of ``ID_BITS`` bits. With more ids more other rows stay, but no row of ``ids`` is lost.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    row, bit = F.floor(place / ROW_BITS), place % ROW_BITS
+    bits = ids.groupBy(row.alias("_row")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    both = rows.filter("doc_id is not null").withColumn("_row", row).join(F.broadcast(bits), "_row")
+    return both.filter(F.getbit(byte, (bit % 8).cast("int")) == 1).select(rows.columns)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -85,19 +96,20 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _candidates(sketches: DataFrame, percent: int) -> DataFrame:
     """Sets whose hash-order prefix holds enough shingles of other sets: ``set_id``, ``doc_id`` of one text."""
     ids = (sketches.filter("n_shingles > 0 and doc_id is not null").groupBy("set_id")
-           .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")))
+           .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.count("*").alias("copies")))
     shingles = sketches.filter("doc_id is not null").select("set_id", F.explode("prefix").alias("shingle"))
-    shared = shingles.join(_frequent(shingles).select("shingle"), "shingle").groupBy("set_id").agg(
-        F.count("*").alias("matches"))
+    holders = Window.partitionBy("shingle")
+    shared = (shingles.select("set_id", F.min("set_id").over(holders).alias("least"), F.max("set_id").over(holders).alias("most"))
+              .filter("least < most").groupBy("set_id").agg(F.count("*").alias("matches")))
     # A partner may be smaller, down to the needed overlap, and its prefix then asks for fewer matches.
     least = 1 + F.floor(_needed(F.col("size"), percent) / SHINGLES_PER_MATCH)
-    return ids.join(shared, "set_id").filter(F.col("matches") >= least).select("set_id", "doc_id")
+    return ids.join(shared, "set_id").filter(F.col("matches") >= least * F.col("copies")).select("set_id", "doc_id")
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """Rare-first prefixes: ``set_id, size, most`` (a partner's largest size), ``matches, short, place, shingle``."""
     shingles = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    shared = (shingles.join(_frequent(shingles), "shingle").groupBy("set_id")
+    shared = (shingles.withColumn("sets", F.count("*").over(Window.partitionBy("shingle"))).filter("sets > 1").groupBy("set_id")
               .agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("shared")))
     known = shared.join(sets.select("set_id", F.size("shingles").alias("size")), "set_id")
     common = F.size("shared")
@@ -128,8 +140,7 @@ def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str =
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     sketches = stored(_sketches(rows, width, percent), "sketches")
     candidates = stored(_candidates(sketches, percent), "candidates")
-    ids = candidates.select("doc_id").distinct()
-    sets = _sets(rows.join(ids, "doc_id", "left_semi"), width).join(candidates.select("set_id"), "set_id", "left_semi")
+    sets = _sets(_possible(rows, candidates), width).join(candidates.select("set_id"), "set_id", "left_semi")
     sets = stored(sets.dropDuplicates(["set_id"]), "sets")
     prefixes = stored(_prefixes(sets, percent), "prefixes")
 

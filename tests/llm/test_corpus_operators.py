@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from citypanel.llm import neighbours
 from citypanel.llm.neighbours import nearest
 from citypanel.llm.packing import document_ids, packed, token_pieces
 from citypanel.llm.passages import common_passages, repeated_passages
-from citypanel.llm.shingle_join import similar_documents
+from citypanel.llm.shingle_join import _possible, similar_documents
+from citypanel.llm.storage import stored
 from citypanel.llm.token_files import token_documents
 from citypanel.llm.tool_calls import linked_calls
 
@@ -50,6 +52,31 @@ def test_similar_documents_equal_brute_force(spark):
     assert similar_documents(table.limit(0)).count() == 0
 
 
+def test_rows_of_few_ids_are_found_without_a_shuffle_of_texts(spark):
+    rows = spark.range(20_000).select((F.col("id") * 7 - 50_000).alias("doc_id"), F.lit("some text").alias("text"))
+    rows = rows.unionByName(spark.createDataFrame([(None, "no id")], "doc_id long, text string"))
+    ids = rows.filter("doc_id % 20 = 0").select("doc_id")
+    found = _possible(rows, ids)
+    assert ids.exceptAll(found.select("doc_id")).isEmpty()
+    assert ids.count() <= found.count() < ids.count() + 20
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" in plan and "rightHint=(strategy=broadcast)" in plan
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {name for name in files.split("\n") if "shuffle_" in name}
+
+    before = shuffle_files()
+    table = stored(spark.range(10_000).groupBy((F.col("id") % 1000).alias("key")).count(), "counts")
+    deadline = time.time() + 20
+    while shuffle_files() - before and time.time() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert table.count() == 1000
+
+
 def test_repeated_passages(spark):
     rng = random.Random(6)
     passage = _words(rng, 60)
