@@ -10,12 +10,12 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from citypanel.llm import neighbours
+from citypanel.llm import neighbours, passages
 from citypanel.llm.neighbours import nearest
 from citypanel.llm.packing import document_ids, packed, token_pieces
 from citypanel.llm.passages import common_passages, repeated_passages
-from citypanel.llm.shingle_join import _possible, similar_documents
-from citypanel.llm.storage import stored
+from citypanel.llm.shingle_join import similar_documents
+from citypanel.llm.storage import stored, with_ids
 from citypanel.llm.token_files import token_documents
 from citypanel.llm.tool_calls import linked_calls
 
@@ -56,7 +56,7 @@ def test_rows_of_few_ids_are_found_without_a_shuffle_of_texts(spark):
     rows = spark.range(20_000).select((F.col("id") * 7 - 50_000).alias("doc_id"), F.lit("some text").alias("text"))
     rows = rows.unionByName(spark.createDataFrame([(None, "no id")], "doc_id long, text string"))
     ids = rows.filter("doc_id % 20 = 0").select("doc_id")
-    found = _possible(rows, ids)
+    found = with_ids(rows, ids)
     assert ids.exceptAll(found.select("doc_id")).isEmpty()
     assert ids.count() <= found.count() < ids.count() + 20
     plan = found._jdf.queryExecution().optimizedPlan().toString()
@@ -113,6 +113,16 @@ def test_edited_passages_whose_pieces_stand_in_earlier_documents(spark):
     assert got == want
 
 
+def test_only_documents_to_compare_are_fetched_again(spark, monkeypatch):
+    rng, fetched, slices = random.Random(28), [], passages._slices
+    passage = _words(rng, 60)
+    docs = [(i, " ".join(_words(rng, 80) + (passage if i in (3, 30) else []))) for i in range(40)]
+    monkeypatch.setattr(passages, "_slices", lambda ranges, rows: fetched.append(rows.count()) or slices(ranges, rows))
+    got = repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.other_id) for r in got] == [(30, 3)]
+    assert max(fetched) == 2
+
+
 def test_common_passages_despite_earlier_phrases():
     rng = random.Random(16)
     for gap in range(20, 71, 5):
